@@ -348,8 +348,7 @@ def holdout_r2(spark: SparkSession, root: str, algorithm: str = "GLR", k: int =
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Held-out score of always predicting the training mean."""
     prepared = prepare_flights(_tables(spark, root).ontime())
-    data = experiments.model_data(prepared, 1)
-    return modeling.mean_baseline(data)
+    return modeling.mean_baseline(prepared.usable())
 
 
 def dep_delay_baseline(spark: SparkSession, root: str) -> DataFrame:

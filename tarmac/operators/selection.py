@@ -52,8 +52,10 @@ def anova_f_scores(df: DataFrame, layout: SlotLayout, label: str = "label") -> D
         d1, d2 = float(n_classes - 1), float(n_total - n_classes)
 
         def f_stat(ssb, ssw):
-            return F.when((F.lit(d1) > 0) & (F.lit(d2) > 0) & ~((ssb == 0) & (ssw == 0)),
-                          (ssb / d1) / (ssw / d2))
+            # No spread inside classes but some between them: F is +infinity.
+            defined = (F.lit(d1) > 0) & (F.lit(d2) > 0) & ~((ssb == 0) & (ssw == 0))
+            return F.when(defined & (ssw == 0), F.lit(float("inf"))).when(
+                defined, (ssb / d1) / (ssw / d2))
 
         # Numeric slots: SSB about the overall mean, SSW from class variances.
         num_aggs = []

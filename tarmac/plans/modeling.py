@@ -108,12 +108,15 @@ def boosting_curve(model: FittedModel) -> DataFrame:
     return data.frame.sparkSession.createDataFrame(rows, "rounds int, train_rmse double, test_rmse double")
 
 
-def mean_baseline(data: ModelData) -> DataFrame:
-    """Score the constant prediction of the training mean on the test rows."""
-    mean = data.train().agg(F.avg("label")).first()[0]
+def mean_baseline(usable: DataFrame) -> DataFrame:
+    """Score the constant prediction of the training mean on the test rows.
+
+    ``usable`` holds ``is_train`` and ``label``; the rows do not depend on k.
+    """
+    mean = usable.where(F.col("is_train")).agg(F.avg("label")).first()[0]
     pred = F.lit(mean).cast("double")
-    row = data.test().agg(*metric_columns(F.col("label"), pred)).first()
-    return data.frame.sparkSession.createDataFrame(
+    row = usable.where(~F.col("is_train")).agg(*metric_columns(F.col("label"), pred)).first()
+    return usable.sparkSession.createDataFrame(
         [(mean, row["n_rows"], row["rmse"], row["r2"])],
         "train_mean double, n_test bigint, rmse double, r2 double")
 
