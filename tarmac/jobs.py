@@ -417,7 +417,7 @@ def residuals_by_season(spark: SparkSession, root: str) -> DataFrame:
 def score_schedules(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     """Ridge predictions for upcoming departures, tolerant of unseen values."""
     data, model = _model_job(spark, root, "GLR", k)
-    return modeling.score_requests(_tables(spark, root).schedules(), model)
+    return modeling.scoring_model(model).score(_tables(spark, root).schedules())
 
 
 def unseen_category_report(spark: SparkSession, root: str) -> DataFrame:

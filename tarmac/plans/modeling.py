@@ -148,33 +148,12 @@ def dep_delay_baseline(ontime: DataFrame) -> DataFrame:
         "n_test bigint, slope double, intercept double, rmse double, r2 double")
 
 
-def prepare_requests(requests: DataFrame, prepared: PreparedFlights, key: str) -> DataFrame:
-    """Type scoring requests like flight records and attach vocabulary codes.
-
-    Values the vocabularies never saw get a NULL code (they set no slot);
-    ``n_unseen`` counts them per request.
-    """
-    typed = typed_flights(requests, key=key)
-    coded = prepared.vocab.encode(typed)
-    unseen = sum(F.col(index_column(c)).isNull().cast("int") for c in CATEGORICAL_FEATURES)
-    return coded.withColumn("n_unseen", unseen.cast("int"))
-
-
-def score_requests(requests: DataFrame, model: FittedModel, key: str = "sched_id") -> DataFrame:
-    """Predict arrival delay for requests with a linear model; never refits.
-
-    The prediction is NULL when any numeric feature is missing; the request
-    is still returned. Unseen category values set no indicator slot.
-    """
-    prepared = model.data.prepared
-    coded = prepare_requests(requests, prepared, key)
-    raw = prepared.layout.slot_columns(model.slots)
-    feats = l1_normalize(raw) if model.normalize else raw
-    present = F.lit(True)
-    for c in NUMERIC_FEATURES:
-        present = present & F.col(c).isNotNull()
-    pred = F.when(present, model.linear.predict(feats))
-    return coded.select(key, pred.alias("prediction"), "n_unseen")
+def scoring_model(model: FittedModel):
+    """The saveable scoring form of a fitted linear model."""
+    from tarmac.plans.scoring import ScoringModel
+    if model.linear is None:
+        raise ValueError("only linear models are kept as scoring models")
+    return ScoringModel(model.data.prepared.vocab, model.slots, model.linear, model.normalize)
 
 
 def unseen_categories(requests: DataFrame, prepared: PreparedFlights) -> DataFrame:
