@@ -14,7 +14,7 @@ def train_bound(fraction: float) -> str:
     """Eight lower-case hex digits below which an md5 digest means training."""
     if not 0.0 < fraction < 1.0:
         raise ValueError("train fraction must lie strictly between 0 and 1")
-    return format(int(round(fraction * 2**32)), "08x")
+    return format(int(fraction * 2**32), "08x")
 
 
 def md5_train_flag(key: Column, seed: int = SPLIT_SEED, bound: str = TRAIN_BOUND_80) -> Column:

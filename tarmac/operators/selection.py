@@ -72,9 +72,12 @@ def anova_f_scores(df: DataFrame, layout: SlotLayout, label: str = "label") -> D
         ).select("s.*")
 
         # Indicator slots: per-class counts of each (column, code).
+        blocks = [c for c in layout.categorical if layout.widths[c] > 0]
+        if not blocks:
+            return _score_table(spark, num_rows, d1, d2, f_stat)
         codes = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(index_column(c)).alias("code"))
-            for c in layout.categorical if layout.widths[c] > 0]))
+            for c in blocks]))
         cells = (df.select(label, codes.alias("k")).select(label, "k.*")
                  .groupBy(label, "column_name", "code").agg(F.count(F.lit(1)).alias("c_g")))
         sizes = F.broadcast(classes.select(label, "n_g")) if n_classes <= 2_000_000 \
@@ -89,20 +92,24 @@ def anova_f_scores(df: DataFrame, layout: SlotLayout, label: str = "label") -> D
                              / F.lit(float(max(n_total, 1)))).alias("ssb"),
                             (F.coalesce("c", F.lit(0.0)) - F.coalesce("q", F.lit(0.0))).alias("ssw")))
 
-        scored = (num_rows.unionByName(ind_rows)
-                  .select(F.col("slot").cast("int").alias("slot"),
-                          f_stat(F.greatest(F.col("ssb"), F.lit(0.0)),
-                                 F.greatest(F.col("ssw"), F.lit(0.0))).alias("f_value")))
-        rows = scored.orderBy("slot").collect()
-        f = np.array([np.nan if r.f_value is None else r.f_value for r in rows], dtype=float)
-        p = f_upper_tail_values(f, np.full(f.shape, d1), np.full(f.shape, d2))
-        out = [(r.slot, None if np.isnan(fv) else float(fv), None if np.isnan(pv) else float(pv))
-               for r, fv, pv in zip(rows, f, p)]
-        return spark.createDataFrame(out, "slot int, f_value double, p_value double")
+        return _score_table(spark, num_rows.unionByName(ind_rows), d1, d2, f_stat)
     finally:
         classes.unpersist()
 
 
+def _score_table(spark, sums: DataFrame, d1: float, d2: float, f_stat) -> DataFrame:
+    """F statistics from per-slot SSB and SSW, with p-values (one row per slot)."""
+    scored = sums.select(F.col("slot").cast("int").alias("slot"),
+                         f_stat(F.greatest(F.col("ssb"), F.lit(0.0)),
+                                F.greatest(F.col("ssw"), F.lit(0.0))).alias("f_value"))
+    rows = scored.orderBy("slot").collect()
+    f = np.array([np.nan if r.f_value is None else r.f_value for r in rows], dtype=float)
+    p = f_upper_tail_values(f, np.full(f.shape, d1), np.full(f.shape, d2))
+    out = [(r.slot, None if np.isnan(fv) else float(fv), None if np.isnan(pv) else float(pv))
+           for r, fv, pv in zip(rows, f, p)]
+    return spark.createDataFrame(out, "slot int, f_value double, p_value double")
+
+
 def rank_slots(scores: DataFrame) -> list[int]:
     """Slots by ascending p-value, ties to the lower slot, undefined scores last."""
     ordered = scores.orderBy(F.col("p_value").asc_nulls_last(), F.col("slot").asc())
@@ -130,9 +137,12 @@ def slot_variances(df: DataFrame, layout: SlotLayout) -> DataFrame:
     n = float(head["n"])
     num_rows = spark.createDataFrame(
         [(i, head[f"v{i}"]) for i in range(len(numeric))], "slot int, variance double")
+    blocks = [c for c in layout.categorical if layout.widths[c] > 0]
+    if not blocks:
+        return num_rows
     codes = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(index_column(c)).alias("code"))
-        for c in layout.categorical if layout.widths[c] > 0]))
+        for c in blocks]))
     per_code = (df.select(codes.alias("k")).select("k.*")
                 .groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("c")))
     ones = F.coalesce(F.col("c"), F.lit(0)).cast("double")
