@@ -20,14 +20,20 @@ def lenient_int(col: Column | str) -> Column:
     Leading and trailing spaces are ignored. ``'12.7'`` gives 12, ``'-0.9'``
     gives 0, ``'.'`` gives 0 and ``'0730'`` gives 730. NULL, empty text,
     ``'NA'``, exponents, lone signs and values beyond the 32-bit range give
-    NULL. Built from ``rlike``, ``regexp_extract`` and ``try_cast`` so it never
-    raises under ANSI mode and stays in generated code.
+    NULL. Built from ``try_cast``, ``rlike`` and string functions, so it
+    never raises under ANSI mode and stays in generated code.
+
+    Plain integers, by far the most common text, take a fast path: a
+    ``try_cast`` guarded so that it only accepts what the rule accepts (a
+    digit or sign first, a digit last). Everything else goes through the
+    pattern check.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    signed_digits = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    bare_digits = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
-    whole = signed_digits.try_cast("int")
-    return F.when(
-        text.rlike(NUMBER_PATTERN),
-        F.coalesce(whole, F.when(bare_digits == "", F.lit(0))),
-    )
+    plain = text.try_cast("int")
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    is_digit_last = (last >= F.lit("0")) & (last <= F.lit("9"))
+    is_start = ((first >= F.lit("0")) & (first <= F.lit("9"))) | first.isin("+", "-")
+    whole = F.substring_index(text, ".", 1)
+    slow = F.when(text.rlike(NUMBER_PATTERN),
+                  F.coalesce(whole.try_cast("int"), F.when(whole.isin("", "+", "-"), F.lit(0))))
+    return F.when(plain.isNotNull() & is_digit_last & is_start, plain).otherwise(slow)

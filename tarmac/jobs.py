@@ -233,14 +233,14 @@ def sample_by_season(spark: SparkSession, root: str, fraction: float = 0.01, see
 
 def anova_f_scores(spark: SparkSession, root: str) -> DataFrame:
     """F statistic and p-value of every slot against arrival delay (training rows)."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    return fit_selection(prepared.usable().where(F.col("is_train")), prepared).scores
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        return fit_selection(prepared.usable().where(F.col("is_train")), prepared).scores
 
 
 def anova_select_top_k(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     """The k slots with the smallest p-values, by rank."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    sel = fit_selection(prepared.usable().where(F.col("is_train")), prepared)
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        sel = fit_selection(prepared.usable().where(F.col("is_train")), prepared)
     top_k(sel.ranking, k)
     rows = [(i + 1, s) for i, s in enumerate(sel.ranking[:k])]
     return spark.createDataFrame(rows, "rank int, slot int")
@@ -248,8 +248,8 @@ def anova_select_top_k(spark: SparkSession, root: str, k: int = 14) -> DataFrame
 
 def selected_slots_by_k(spark: SparkSession, root: str, max_k: int = 14) -> DataFrame:
     """The slots kept for every k from 1 to ``max_k``."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    sel = fit_selection(prepared.usable().where(F.col("is_train")), prepared)
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        sel = fit_selection(prepared.usable().where(F.col("is_train")), prepared)
     rows = [(k, s) for k in range(1, max_k + 1) for s in sel.slots(k)]
     return spark.createDataFrame(rows, "n_features int, slot int")
 
@@ -290,39 +290,37 @@ def feature_vectors(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def _model_job(spark: SparkSession, root: str, algorithm: str, k: int, normalize: bool = True):
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    data = experiments.model_data(prepared, k)
-    return data, modeling.fit_model(data, algorithm, k, normalize)
+    """Prepare, select and fit one model; the typed records are cached meanwhile."""
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        data = experiments.model_data(prepared, k)
+        return data, modeling.fit_model(data, algorithm, k, normalize)
+
+
+def _summary_job(spark: SparkSession, root: str, algorithm: str, k: int) -> DataFrame:
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        data = experiments.model_data(prepared, k)
+        with persisted(data.frame):
+            return modeling.model_summary(modeling.fit_model(data, algorithm, k))
 
 
 def linear_regression(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     """Least squares on the selected, normalised features; held-out metrics."""
-    data, model = _model_job(spark, root, "LR", k)
-    with persisted(data.frame):
-        return modeling.model_summary(model)
+    return _summary_job(spark, root, "LR", k)
 
 
 def generalized_linear_regression(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     """Ridge (Gaussian, identity link, L2 0.8) regression; held-out metrics."""
-    data, model = _model_job(spark, root, "GLR", k)
-    with persisted(data.frame):
-        return modeling.model_summary(model)
+    return _summary_job(spark, root, "GLR", k)
 
 
 def random_forest_regression(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     """20-tree forest on the selected features; held-out metrics."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    data = experiments.model_data(prepared, k)
-    with persisted(data.frame):
-        return modeling.model_summary(modeling.fit_model(data, "RF", k))
+    return _summary_job(spark, root, "RF", k)
 
 
 def gradient_boosted_regression(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     """Ten rounds of boosted trees on the selected features; held-out metrics."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    data = experiments.model_data(prepared, k)
-    with persisted(data.frame):
-        return modeling.model_summary(modeling.fit_model(data, "GBR", k))
+    return _summary_job(spark, root, "GBR", k)
 
 
 def predict_holdout(spark: SparkSession, root: str, algorithm: str = "GLR", k: int = 14) -> DataFrame:
@@ -347,8 +345,8 @@ def holdout_r2(spark: SparkSession, root: str, algorithm: str = "GLR", k: int =
 
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Held-out score of always predicting the training mean."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    return modeling.mean_baseline(prepared.usable())
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        return modeling.mean_baseline(prepared.usable())
 
 
 def dep_delay_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -376,9 +374,10 @@ def forest_feature_importance(spark: SparkSession, root: str, k: int = 14) -> Da
 
 def boosting_rounds_curve(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     """Training and held-out RMSE after each boosting round."""
-    data, model = _model_job(spark, root, "GBR", k)
-    with persisted(data.frame):
-        return modeling.boosting_curve(model)
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        data = experiments.model_data(prepared, k)
+        with persisted(data.frame):
+            return modeling.boosting_curve(modeling.fit_model(data, "GBR", k))
 
 
 def _ridge_predictions(spark: SparkSession, root: str, k: int = 14):
@@ -432,20 +431,20 @@ def unseen_category_report(spark: SparkSession, root: str) -> DataFrame:
 def feature_sweep(spark: SparkSession, root: str, algorithm: str = "LR") -> DataFrame:
     """Held-out RMSE and R² of one algorithm for k = 1..14."""
     algo = experiments.check_algorithm(algorithm)
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    return experiments.compare_models(prepared, [algo])
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        return experiments.compare_models(prepared, [algo])
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Held-out RMSE and R² of LR, GLR, RF and GBR for k = 1..14."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    return experiments.compare_models(prepared)
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        return experiments.compare_models(prepared)
 
 
 def unnormalized_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The four-model comparison without per-row L1 normalisation."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    return experiments.compare_models(prepared, normalize=False)
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        return experiments.compare_models(prepared, normalize=False)
 
 
 def metrics_report(spark: SparkSession, root: str) -> DataFrame:
@@ -461,8 +460,8 @@ def model_comparison_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """
     records = received.csv_scan(_tables(spark, root).ontime_lines(), drop_malformed=True)
     keyed = records.withColumn("row_id", received.line_key())
-    prepared = prepare_flights(keyed)
-    return experiments.compare_models(prepared)
+    with prepare_flights(keyed, cache=True) as prepared:
+        return experiments.compare_models(prepared)
 
 
 # ---------------------------------------------------------------- received lines

@@ -18,16 +18,18 @@ The work is shaped for large tables:
 from __future__ import annotations
 
 from collections.abc import Sequence
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.encoding import l1_normalize
 from tarmac.operators.metrics import metric_columns
-from tarmac.operators.regression import (GLR_REG_PARAM, LinearFit, boosted_trees, collect_moments,
-                                         random_forest, restrict, solve_linear, tree_predictions)
+from tarmac.operators.regression import (GLR_REG_PARAM, Moments, boosted_trees, random_forest,
+                                         solve_linear, tree_predictions)
 from tarmac.plans.features import FeatureSelection, fit_selection
 from tarmac.plans.prepare import PreparedFlights
 from tarmac.sizing import persisted
@@ -35,6 +37,8 @@ from tarmac.sizing import persisted
 # Algorithm names in report order.
 ALGORITHMS = ["LR", "GLR", "RF", "GBR"]
 DEFAULT_KS = list(range(1, 15))
+# Rows per partition of the compact model table (about 130 bytes a row).
+ROWS_PER_PARTITION = 1_000_000
 REPORT_SCHEMA = "n_features int, algorithm string, rmse double, r2 double"
 
 
@@ -78,37 +82,134 @@ def model_data(prepared: PreparedFlights, max_k: int = 14,
     top = sorted(selection.ranking[:max_k])
     frame = usable.select(prepared.key, "is_train", "label",
                           *[c.alias(f"s{s}") for s, c in zip(top, prepared.layout.slot_columns(top))])
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        frame = frame.repartition(cores)
-    return ModelData(prepared, selection, frame, top)
+    return ModelData(prepared, selection, size_partitions(frame, usable.count()), top)
+
+
+def size_partitions(frame: DataFrame, n_rows: int,
+                    rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Give the compact model table about ``rows_per_partition`` rows per partition.
+
+    Model fitting runs many short jobs over this table; tasks far smaller
+    than that are dominated by scheduling, while larger tables keep one
+    partition per million rows. Reducing uses ``coalesce`` (no shuffle).
+    """
+    target = max(2, math.ceil(n_rows / rows_per_partition))
+    current = frame.rdd.getNumPartitions()
+    if current > target:
+        return frame.coalesce(target)
+    if current < target:
+        return frame.repartition(target)
+    return frame
+
+
+def _per_k(data: ModelData, ks: Sequence[int], normalize: bool) -> tuple[DataFrame, list[int]]:
+    """One row per (record, k): the k best-ranked slots, padded with zeros.
+
+    Features are in rank order, so the selection for k is the first k
+    columns and its L1 norm is a running sum of absolute values. Exploding
+    each record into one row per k keeps every expression small, and one
+    group-by on k then serves all k at once.
+    """
+    ranked = data.selection.ranking[:max(ks)]
+    raw = [F.col(f"s{s}") for s in ranked]
+    cols, total = [], None
+    for j, r in enumerate(raw):
+        total = F.abs(r) if total is None else total + F.abs(r)
+        cols += [r.alias(f"r{j}"), total.alias(f"c{j}")]
+    rows = data.frame.select("is_train", "label", *cols,
+                             F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
+    norm = F.element_at(F.array(*[F.col(f"c{j}") for j in range(len(ranked))]), F.col("k"))
+    feats = []
+    for j in range(len(ranked)):
+        x = F.col(f"r{j}")
+        if normalize:
+            x = F.when(norm == 0, x).otherwise(x / norm)
+        feats.append(F.when(F.col("k") > j, x).otherwise(0.0).alias(f"x{j}"))
+    return rows.select("is_train", "label", "k", *feats), ranked
+
+
+def _gram_partials(m: int, ks: list[int], normalize: bool):
+    """Per-partition augmented Gram matrices ``[1, x, y]ᵀ[1, x, y]`` for every k.
+
+    Runs inside the tasks on Arrow batches with NumPy (a k×k product per
+    batch), so each partition returns one small matrix per k whatever its
+    row count. Self-contained: it needs nothing but NumPy and pandas.
+    """
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+        acc = {}
+        for pdf in batches:
+            y = pdf["label"].to_numpy(dtype=float)
+            raw = pdf[[f"r{j}" for j in range(m)]].to_numpy(dtype=float)
+            for k in ks:
+                x = raw[:, :min(k, m)]
+                if normalize:
+                    total = np.abs(x).sum(axis=1)
+                    total[total == 0] = 1.0
+                    x = x / total[:, None]
+                z = np.column_stack([np.ones(len(y)), x, y])
+                g = z.T @ z
+                acc[k] = g if k not in acc else acc[k] + g
+        yield pd.DataFrame({"k": list(acc), "g": [acc[k].ravel().tolist() for k in acc]})
+    return run
 
 
 def linear_fits(data: ModelData, ks: Sequence[int], normalize: bool = True) -> dict:
-    """LR and GLR fits for every k from one pass of moments over training rows."""
-    train = data.train()
-    if normalize:
-        sets = {k: data.features(k, True) for k in ks}
-        moments = collect_moments(train, sets, F.col("label"))
-    else:
-        full = collect_moments(train, {"all": data.raw(data.top)}, F.col("label"))["all"]
-        moments = {k: restrict(full, [data.top.index(s) for s in data.selection.slots(k)]) for k in ks}
+    """LR and GLR fits for every k from one pass over the training rows.
+
+    Each task sums augmented Gram matrices of its rows for every k (slots in
+    rank order, so the selection for k is the first k columns); a small
+    group-by then adds the per-task matrices element by element. The
+    solved coefficients are in rank order of the slots.
+    """
+    ks = [int(k) for k in ks]
+    ranked = data.selection.ranking[:max(ks)]
+    m = len(ranked)
+    rows = data.train().select("label", *[F.col(f"s{s}").alias(f"r{j}") for j, s in enumerate(ranked)])
+    partials = rows.mapInPandas(_gram_partials(m, ks, normalize), "k int, g array<double>")
+    sums = (partials.select("k", F.posexplode("g").alias("pos", "v"))
+            .groupBy("k", "pos").agg(F.sum("v").alias("v")).collect())
+    grams = {}
+    for r in sums:
+        grams.setdefault(r.k, {})[r.pos] = r.v
     fits = {}
     for k in ks:
-        fits[(k, "LR")] = solve_linear(moments[k])
-        fits[(k, "GLR")] = solve_linear(moments[k], GLR_REG_PARAM)
+        kk = min(k, m)
+        size = kk + 2
+        g = np.array([grams.get(k, {}).get(i, 0.0) for i in range(size * size)]).reshape(size, size)
+        moments = Moments(g[0, 0], g[0, 1:kk + 1], g[0, kk + 1], g[1:kk + 1, 1:kk + 1],
+                          g[1:kk + 1, kk + 1], g[kk + 1, kk + 1])
+        fits[(k, "LR")] = solve_linear(moments)
+        fits[(k, "GLR")] = solve_linear(moments, GLR_REG_PARAM)
     return fits
 
 
 def score_linear(data: ModelData, fits: dict, normalize: bool = True) -> dict:
-    """``(n_test, rmse, r2)`` of every linear fit, from one pass over test rows."""
-    aggs, keys = [], list(fits)
-    for idx, (k, algo) in enumerate(keys):
-        pred = fits[(k, algo)].predict(data.features(k, normalize))
-        aggs += metric_columns(F.col("label"), pred, f"_{idx}")
-    row = data.test().agg(*aggs).first()
-    return {key: (row[f"n_rows_{i}"], row[f"rmse_{i}"], row[f"r2_{i}"]) for i, key in enumerate(keys)}
+    """``(n_test, rmse, r2)`` of every linear fit, from one grouped pass over test rows."""
+    ks = sorted({k for k, _ in fits})
+    algos = sorted({a for _, a in fits})
+    rows, ranked = _per_k(data, ks, normalize)
+    m = len(ranked)
+    pos = F.array_position(F.array(*[F.lit(int(k)) for k in ks]), F.col("k")).cast("int")
+    aggs = []
+    for a in algos:
+        def coef(j, a=a):
+            vals = [float(fits[(k, a)].coefficients[j]) if j < len(fits[(k, a)].coefficients) else 0.0
+                    for k in ks]
+            return F.element_at(F.array(*[F.lit(v) for v in vals]), pos)
+        pred = F.element_at(F.array(*[F.lit(float(fits[(k, a)].intercept)) for k in ks]), pos)
+        for j in range(m):
+            pred = pred + coef(j) * F.col(f"x{j}")
+        aggs += metric_columns(F.col("label"), pred, f"_{a}")
+    out = {}
+    for row in rows.where(~F.col("is_train")).groupBy("k").agg(*aggs).collect():
+        for a in algos:
+            out[(row["k"], a)] = (row[f"n_rows_{a}"], row[f"rmse_{a}"], row[f"r2_{a}"])
+    for k in ks:
+        for a in algos:
+            out.setdefault((k, a), (0, None, None))
+    return out
 
 
 def fit_tree(data: ModelData, k: int, algo: str, normalize: bool = True):
@@ -124,7 +225,7 @@ def score_tree(data: ModelData, model, k: int, normalize: bool = True):
 
 
 def sweep(data: ModelData, algorithms: Sequence[str], ks: Sequence[int] = DEFAULT_KS,
-          normalize: bool = True, parallelism: int = 4) -> dict:
+          normalize: bool = True, parallelism: int = 14) -> dict:
     """``{(k, algorithm): (n_test, rmse, r2)}`` for every requested pair."""
     algorithms = [check_algorithm(a) for a in algorithms]
     results = {}
@@ -160,7 +261,7 @@ def metrics_report(results: DataFrame) -> DataFrame:
 
 def compare_models(prepared: PreparedFlights, algorithms: Sequence[str] = ALGORITHMS,
                    ks: Sequence[int] = DEFAULT_KS, normalize: bool = True,
-                   parallelism: int = 4) -> DataFrame:
+                   parallelism: int = 14) -> DataFrame:
     """Held-out RMSE and R² of each algorithm for each k on one shared split."""
     algorithms = [check_algorithm(a) for a in algorithms]
     data = model_data(prepared, max(ks))

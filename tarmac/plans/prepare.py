@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tarmac.functions.numbers import lenient_int
 from tarmac.operators.cleaning import filter_cancelled
 from tarmac.operators.encoding import SlotLayout, Vocabulary, index_column
 from tarmac.roles import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, RAW_NUMERIC_COLUMNS
+from tarmac.sizing import spread
 
 # Raw categorical text columns kept as-is (Season is derived from Month).
 RAW_CATEGORICALS = ["Origin", "Dest", "UniqueCarrier", "DayofMonth", "DayOfWeek"]
@@ -48,6 +50,19 @@ class PreparedFlights:
     vocab: Vocabulary
     layout: SlotLayout
     key: str = "row_id"
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the persisted typed records, if any."""
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
+
+    def __enter__(self) -> "PreparedFlights":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.release()
 
     def usable(self, seed: int = SPLIT_SEED, bound: str = TRAIN_BOUND_80) -> DataFrame:
         """Rows with every numeric and the label present, with ``is_train`` and ``label``.
@@ -71,22 +86,29 @@ class PreparedFlights:
         return self.table.where(present).withColumn("label", F.col(LABEL).cast("double"))
 
 
-def prepare_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id") -> PreparedFlights:
+def prepare_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id",
+                    cache: bool = False) -> PreparedFlights:
     """Drop cancelled flights, type the columns, and code the six categoricals.
 
     The vocabularies are fitted on every kept record, copies included,
     before any split, so later training and test rows never meet an
     unseen value. Codes run from 0 for the most frequent value; equal
     counts order by ascending text.
+
+    With ``cache``, the typed records (17 narrow columns) are persisted, so
+    the vocabulary fit, the feature scoring and the model table read the
+    raw text only once; call ``release`` when done.
     """
-    typed = typed_flights(filter_cancelled(raw), zone, key)
+    typed = typed_flights(filter_cancelled(spread(raw) if cache else raw), zone, key)
+    if cache:
+        typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     vocab = Vocabulary.fit(typed, CATEGORICAL_FEATURES)
     layout = SlotLayout.build(NUMERIC_FEATURES, vocab)
     coded = vocab.encode(typed)
     table = coded.select(
         key, *NUMERIC_FEATURES, LABEL, *CATEGORICAL_FEATURES,
         *[F.col(index_column(c)).cast("int").alias(index_column(c)) for c in CATEGORICAL_FEATURES])
-    return PreparedFlights(table, vocab, layout, key)
+    return PreparedFlights(table, vocab, layout, key, typed if cache else None)
 
 
 def model_table_columns(prepared: PreparedFlights) -> DataFrame:

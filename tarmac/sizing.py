@@ -28,6 +28,17 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on, how: str = "left",
     return df.join(side, on=on, how=how)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame over all cores when its scan yields fewer partitions.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    a small file with few row groups would otherwise leave most cores idle
+    for every later pass over it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
