@@ -95,9 +95,10 @@ def prepare_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id",
     unseen value. Codes run from 0 for the most frequent value; equal
     counts order by ascending text.
 
-    With ``cache``, the typed records (17 narrow columns) are persisted, so
-    the vocabulary fit, the feature scoring and the model table read the
-    raw text only once; call ``release`` when done.
+    With ``cache``, the raw text is parsed once: the typed records are
+    persisted for the vocabulary fit, then replaced by the persisted coded
+    table that feature scoring and model tables read; call ``release``
+    when done.
     """
     typed = typed_flights(filter_cancelled(spread(raw) if cache else raw), zone, key)
     if cache:
@@ -108,7 +109,12 @@ def prepare_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id",
     table = coded.select(
         key, *NUMERIC_FEATURES, LABEL, *CATEGORICAL_FEATURES,
         *[F.col(index_column(c)).cast("int").alias(index_column(c)) for c in CATEGORICAL_FEATURES])
-    return PreparedFlights(table, vocab, layout, key, typed if cache else None)
+    if cache:
+        # Keep the coded table instead, so later passes skip the code joins.
+        table = table.persist(StorageLevel.MEMORY_AND_DISK)
+        table.count()
+        typed.unpersist()
+    return PreparedFlights(table, vocab, layout, key, table if cache else None)
 
 
 def model_table_columns(prepared: PreparedFlights) -> DataFrame:
