@@ -146,6 +146,11 @@ def unknown_code_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.unknown_codes(t.ontime(), t.airports(), t.carriers())
 
 
+def delay_by_departure_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival delay statistics per scheduled departure hour."""
+    return reports.delay_by_departure_hour(_tables(spark, root).ontime())
+
+
 def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate arrival-delay percentiles per carrier."""
     return reports.delay_quantiles(_tables(spark, root).ontime())
@@ -237,6 +242,15 @@ def anova_f_scores(spark: SparkSession, root: str) -> DataFrame:
         return fit_selection(prepared.usable().where(F.col("is_train")), prepared).scores
 
 
+def label_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of each numeric feature with arrival delay (training rows)."""
+    from tarmac.operators.selection import label_correlations as correlations
+    from tarmac.roles import NUMERIC_FEATURES
+    prepared = prepare_flights(_tables(spark, root).ontime())
+    train = prepared.usable().where(F.col("is_train"))
+    return correlations(train, NUMERIC_FEATURES)
+
+
 def anova_select_top_k(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     """The k slots with the smallest p-values, by rank."""
     with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:

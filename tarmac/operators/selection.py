@@ -151,3 +151,15 @@ def slot_variances(df: DataFrame, layout: SlotLayout) -> DataFrame:
            .join(per_code, on=["column_name", "code"], how="left")
            .select(F.col("slot").cast("int"), variance.cast("double").alias("variance")))
     return num_rows.unionByName(ind)
+
+
+def label_correlations(df: DataFrame, columns, label: str = "label") -> DataFrame:
+    """``(column_name, correlation)``: Pearson correlation of each column with the label.
+
+    One global aggregate of ``corr`` (partial moments per task); NULL for a
+    constant column.
+    """
+    wide = df.agg(*[F.corr(F.col(c).cast("double"), F.col(label)).alias(f"c{i}")
+                    for i, c in enumerate(columns)])
+    pieces = ", ".join(f"'{c}', c{i}" for i, c in enumerate(columns))
+    return wide.selectExpr(f"stack({len(columns)}, {pieces}) as (column_name, correlation)")

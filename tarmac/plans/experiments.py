@@ -225,7 +225,7 @@ def score_tree(data: ModelData, model, k: int, normalize: bool = True):
 
 
 def sweep(data: ModelData, algorithms: Sequence[str], ks: Sequence[int] = DEFAULT_KS,
-          normalize: bool = True, parallelism: int = 14) -> dict:
+          normalize: bool = True, parallelism: int | None = None) -> dict:
     """``{(k, algorithm): (n_test, rmse, r2)}`` for every requested pair."""
     algorithms = [check_algorithm(a) for a in algorithms]
     results = {}
@@ -235,6 +235,8 @@ def sweep(data: ModelData, algorithms: Sequence[str], ks: Sequence[int] = DEFAUL
         fits = {key: fit for key, fit in fits.items() if key[1] in linear}
         results.update(score_linear(data, fits, normalize))
     trees = [(k, a) for k in ks for a in algorithms if a in ("RF", "GBR")]
+    if trees and parallelism is None:
+        parallelism = min(len(trees), data.frame.sparkSession.sparkContext.defaultParallelism)
     if trees:
         def run(pair):
             k, algo = pair
@@ -261,7 +263,7 @@ def metrics_report(results: DataFrame) -> DataFrame:
 
 def compare_models(prepared: PreparedFlights, algorithms: Sequence[str] = ALGORITHMS,
                    ks: Sequence[int] = DEFAULT_KS, normalize: bool = True,
-                   parallelism: int = 14) -> DataFrame:
+                   parallelism: int | None = None) -> DataFrame:
     """Held-out RMSE and R² of each algorithm for each k on one shared split."""
     algorithms = [check_algorithm(a) for a in algorithms]
     data = model_data(prepared, max(ks))

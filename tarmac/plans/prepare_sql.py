@@ -90,3 +90,8 @@ DEP_DELAY_BASELINE_SQL = (
     "SELECT count(*) AS n_test, slope, intercept, sqrt(avg((y - intercept - slope * x) ^ 2)) AS rmse, "
     "CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - intercept - slope * x) ^ 2) / var_pop(y) END AS r2 "
     "FROM u, fit WHERE NOT tr GROUP BY slope, intercept")
+
+LABEL_CORRELATIONS_SQL = (
+    f"WITH {TYPED_CTE}, u AS (SELECT * FROM typed WHERE {_USABLE} AND {md5_train('row_id')}) "
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, corr({c}::DOUBLE, ArrDelay::DOUBLE) AS correlation "
+                         f"FROM u" for c in _NUMERICS))

@@ -141,3 +141,18 @@ def busiest_origins(ontime: DataFrame, share: float = 0.01) -> DataFrame:
             .where(F.col("origin").isNotNull() & (F.col("est_count") >= F.lit(share) * F.col("n_all")))
             .select("origin", "est_count"))
 
+
+
+def delay_by_departure_hour(ontime: DataFrame) -> DataFrame:
+    """Arrival delay by scheduled departure hour (``CRSDepTime`` div 100).
+
+    Rows: flights not cancelled with a readable arrival delay and scheduled
+    departure. One row per hour: flights, mean delay and share late.
+    """
+    hour = (lenient_int("CRSDepTime") / 100).cast("int")
+    return (filter_cancelled(ontime)
+            .select(hour.alias("hour"), lenient_int("ArrDelay").alias("d"))
+            .where(F.col("hour").isNotNull() & F.col("d").isNotNull())
+            .groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("n_flights"), F.avg("d").alias("avg_arr_delay"),
+                 F.avg(F.when(F.col("d") >= LATE_MINUTES, 1.0).otherwise(0.0)).alias("share_late")))

@@ -67,3 +67,11 @@ SELECT origin, est_count FROM (
   SELECT upper(trim(Origin)) AS origin, count(*) AS est_count FROM ontime GROUP BY 1)
 WHERE origin IS NOT NULL AND est_count >= 0.01 * (SELECT count(*) FROM ontime)
 """
+
+DELAY_BY_DEPARTURE_HOUR_SQL = f"""
+SELECT hour, count(*) AS n_flights, avg(d) AS avg_arr_delay,
+       avg(CASE WHEN d >= 15 THEN 1.0 ELSE 0.0 END) AS share_late
+FROM (SELECT CAST(trunc({int_rule('CRSDepTime')} / 100) AS INTEGER) AS hour, {_ARR} AS d
+      FROM ontime WHERE {_KEPT})
+WHERE hour IS NOT NULL AND d IS NOT NULL GROUP BY hour
+"""

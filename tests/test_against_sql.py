@@ -44,6 +44,8 @@ CASES = [
     (jobs.split_balance, P.SPLIT_BALANCE_SQL),
     (jobs.mean_baseline, P.MEAN_BASELINE_SQL),
     (jobs.dep_delay_baseline, P.DEP_DELAY_BASELINE_SQL),
+    (jobs.delay_by_departure_hour, R.DELAY_BY_DEPARTURE_HOUR_SQL),
+    (jobs.label_correlations, P.LABEL_CORRELATIONS_SQL),
 ]
 
 
