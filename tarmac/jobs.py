@@ -394,23 +394,25 @@ def boosting_rounds_curve(spark: SparkSession, root: str, k: int = 14) -> DataFr
             return modeling.boosting_curve(modeling.fit_model(data, "GBR", k))
 
 
-def _ridge_predictions(spark: SparkSession, root: str, k: int = 14):
+def _ridge_predictions(spark: SparkSession, root: str, extra: tuple[str, ...], k: int = 14) -> DataFrame:
+    """Held-out ridge predictions at ``k``, carrying ``extra`` columns for grouping."""
     data, model = _model_job(spark, root, "GLR", k)
-    preds = model.predict(data.test(), keep=("row_id", "label"))
-    return data, preds
+    test = data.rows_with(*extra).where(~F.col("is_train"))
+    return model.predict(test, keep=("row_id", "label", *extra))
+
+
+def _residual_stats() -> list:
+    resid = F.col("label") - F.col("prediction")
+    return [F.count(F.lit(1)).alias("n_test"), F.avg(resid).alias("mean_residual"),
+            F.sqrt(F.avg(resid * resid)).alias("rmse")]
 
 
 def residuals_by_origin(spark: SparkSession, root: str) -> DataFrame:
     """Held-out ridge residuals per origin airport, with the airport's name."""
     from tarmac.functions.codes import clean_code
     from tarmac.sizing import join_lookup
-    data, preds = _ridge_predictions(spark, root)
-    origins = data.prepared.table.select("row_id", "Origin").dropDuplicates(["row_id"])
-    resid = F.col("label") - F.col("prediction")
-    per = (preds.join(origins, on="row_id")
-           .groupBy(clean_code("Origin").alias("origin"))
-           .agg(F.count(F.lit(1)).alias("n_test"), F.avg(resid).alias("mean_residual"),
-                F.sqrt(F.avg(resid * resid)).alias("rmse")))
+    preds = _ridge_predictions(spark, root, ("Origin",))
+    per = preds.groupBy(clean_code("Origin").alias("origin")).agg(*_residual_stats())
     names = (_tables(spark, root).airports()
              .select(clean_code("code").alias("origin"), "airport").dropDuplicates(["origin"]))
     return join_lookup(per, names, on="origin").select("origin", "airport", "n_test", "mean_residual", "rmse")
@@ -418,13 +420,8 @@ def residuals_by_origin(spark: SparkSession, root: str) -> DataFrame:
 
 def residuals_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Held-out ridge residuals per season and carrier."""
-    data, preds = _ridge_predictions(spark, root)
-    groups = data.prepared.table.select("row_id", "Season", "UniqueCarrier").dropDuplicates(["row_id"])
-    resid = F.col("label") - F.col("prediction")
-    return (preds.join(groups, on="row_id")
-            .groupBy("Season", "UniqueCarrier")
-            .agg(F.count(F.lit(1)).alias("n_test"), F.avg(resid).alias("mean_residual"),
-                 F.sqrt(F.avg(resid * resid)).alias("rmse")))
+    preds = _ridge_predictions(spark, root, ("Season", "UniqueCarrier"))
+    return preds.groupBy("Season", "UniqueCarrier").agg(*_residual_stats())
 
 
 def score_schedules(spark: SparkSession, root: str, k: int = 14) -> DataFrame:

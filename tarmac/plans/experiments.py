@@ -72,6 +72,16 @@ class ModelData:
     def test(self) -> DataFrame:
         return self.frame.where(~F.col("is_train"))
 
+    def rows_with(self, *extra: str) -> DataFrame:
+        """Usable rows with the best-ranked slots plus ``extra`` model-table columns.
+
+        Per-group reports predict on these rows and group them in the same
+        pass, instead of joining predictions back to the table on the key.
+        """
+        prepared = self.prepared
+        slots = [c.alias(f"s{s}") for s, c in zip(self.top, prepared.layout.slot_columns(self.top))]
+        return prepared.usable().select(prepared.key, "is_train", "label", *extra, *slots)
+
 
 def model_data(prepared: PreparedFlights, max_k: int = 14,
                selection: FeatureSelection | None = None) -> ModelData:

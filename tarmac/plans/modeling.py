@@ -20,6 +20,7 @@ from tarmac.operators.regression import (GLR_REG_PARAM, boosted_trees, collect_m
 from tarmac.plans.experiments import ModelData, check_algorithm, model_data
 from tarmac.plans.prepare import PreparedFlights, typed_flights
 from tarmac.roles import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from tarmac.sizing import join_lookup
 
 
 @dataclass
@@ -166,4 +167,5 @@ def unseen_categories(requests: DataFrame, prepared: PreparedFlights) -> DataFra
         for c in CATEGORICAL_FEATURES])).alias("v")).select("v.*")
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_requests"))
     vocab = prepared.vocab.to_frame(spark).select("column_name", "value")
-    return counts.join(F.broadcast(vocab), on=["column_name", "value"], how="left_anti")
+    size = sum(len(prepared.vocab.values[c]) for c in prepared.vocab.columns)
+    return join_lookup(counts, vocab, on=["column_name", "value"], how="left_anti", lookup_rows=size)
