@@ -437,6 +437,13 @@ def unseen_category_report(spark: SparkSession, root: str) -> DataFrame:
     return modeling.unseen_categories(t.schedules(), prepared)
 
 
+def vocabulary_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per category value: share among historical flights vs. scoring requests."""
+    t = _tables(spark, root)
+    prepared = prepare_flights(t.ontime())
+    return modeling.vocabulary_drift(t.schedules(), prepared)
+
+
 # ---------------------------------------------------------------- comparisons
 
 def feature_sweep(spark: SparkSession, root: str, algorithm: str = "LR") -> DataFrame:

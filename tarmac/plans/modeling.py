@@ -157,15 +157,56 @@ def scoring_model(model: FittedModel):
     return ScoringModel(model.data.prepared.vocab, model.slots, model.linear, model.normalize)
 
 
-def unseen_categories(requests: DataFrame, prepared: PreparedFlights) -> DataFrame:
-    """Category values of requests absent from the fitted vocabularies, with counts."""
-    spark = requests.sparkSession
+def request_categories(requests: DataFrame) -> DataFrame:
+    """``(column_name, value, n_requests)`` of the six categoricals of scoring requests.
+
+    Values are read as the model reads them: raw text with NULL as ``'NA'``,
+    and Season from the request's month. One hash aggregate with map-side
+    partial counts; its result has one row per distinct value.
+    """
     month = lenient_int("Month")
     values = requests.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  (season(month) if c == "Season" else category_text(c)).alias("value"))
         for c in CATEGORICAL_FEATURES])).alias("v")).select("v.*")
-    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_requests"))
+    return values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_requests"))
+
+
+def unseen_categories(requests: DataFrame, prepared: PreparedFlights) -> DataFrame:
+    """Category values of requests absent from the fitted vocabularies, with counts."""
+    spark = requests.sparkSession
     vocab = prepared.vocab.to_frame(spark).select("column_name", "value")
     size = sum(len(prepared.vocab.values[c]) for c in prepared.vocab.columns)
-    return join_lookup(counts, vocab, on=["column_name", "value"], how="left_anti", lookup_rows=size)
+    return join_lookup(request_categories(requests), vocab, on=["column_name", "value"],
+                       how="left_anti", lookup_rows=size)
+
+
+def vocabulary_drift(requests: DataFrame, prepared: PreparedFlights) -> DataFrame:
+    """Share of every category value among historical flights and among requests.
+
+    One row per ``(column_name, value)`` seen on either side: the fitted
+    vocabulary's count and share of kept flights, the requests' count and
+    share, and the change in share. Values missing on one side count 0
+    there; ``in_vocabulary`` is false for values the model has never seen.
+    Both inputs are per-value aggregates, so the full outer join only moves
+    distinct values, never records.
+    """
+    spark = requests.sparkSession
+    vocab = prepared.vocab
+    history = vocab.to_frame(spark).select("column_name", "value", F.col("n_rows").alias("n_history"))
+    totals = spark.createDataFrame([(c, int(sum(vocab.counts[c]))) for c in vocab.columns],
+                                   "column_name string, history_total bigint")
+    asked = request_categories(requests)
+    asked_totals = asked.groupBy("column_name").agg(F.sum("n_requests").alias("request_total"))
+    both = (history.join(asked, on=["column_name", "value"], how="full")
+            .join(F.broadcast(totals), on="column_name", how="left")
+            .join(F.broadcast(asked_totals), on="column_name", how="left"))
+    n_hist = F.coalesce(F.col("n_history"), F.lit(0)).cast("bigint")
+    n_req = F.coalesce(F.col("n_requests"), F.lit(0)).cast("bigint")
+    share_hist = F.coalesce(F.try_divide(n_hist, F.col("history_total")), F.lit(0.0))
+    share_req = F.coalesce(F.try_divide(n_req, F.col("request_total")), F.lit(0.0))
+    return both.select(
+        "column_name", "value", n_hist.alias("n_history"), share_hist.alias("share_history"),
+        n_req.alias("n_requests"), share_req.alias("share_requests"),
+        (share_req - share_hist).alias("share_change"),
+        F.col("n_history").isNotNull().alias("in_vocabulary"))

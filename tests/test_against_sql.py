@@ -10,6 +10,7 @@ import pytest
 
 from tarmac import jobs
 from tarmac.operators import cleaning_sql as C
+from tarmac.plans import modeling_sql as M
 from tarmac.plans import prepare_sql as P
 from tarmac.plans import reports_sql as R
 from tests.helpers import compare
@@ -46,6 +47,8 @@ CASES = [
     (jobs.dep_delay_baseline, P.DEP_DELAY_BASELINE_SQL),
     (jobs.delay_by_departure_hour, R.DELAY_BY_DEPARTURE_HOUR_SQL),
     (jobs.label_correlations, P.LABEL_CORRELATIONS_SQL),
+    (jobs.unseen_category_report, M.UNSEEN_CATEGORIES_SQL),
+    (jobs.vocabulary_drift, M.VOCABULARY_DRIFT_SQL),
 ]
 
 
