@@ -242,6 +242,13 @@ def anova_f_scores(spark: SparkSession, root: str) -> DataFrame:
         return fit_selection(prepared.usable().where(F.col("is_train")), prepared).scores
 
 
+def selection_stability(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
+    """How often each slot makes the ANOVA top k across five split seeds."""
+    from tarmac.plans.features import selection_stability as stability
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        return stability(prepared, k=k)
+
+
 def label_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of each numeric feature with arrival delay (training rows)."""
     from tarmac.operators.selection import label_correlations as correlations

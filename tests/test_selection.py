@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,3 +66,24 @@ def test_selections_nest(spark, small_dir):
     for k in range(1, 14):
         assert set(sel.slots(k)) <= set(sel.slots(k + 1))
         assert len(sel.slots(k)) == k
+
+
+def test_selection_stability_counts_seeds(spark, odd_dir):
+    from tarmac.plans.features import selection_stability
+    prepared = prepare_flights(FlightTables(spark, odd_dir).ontime())
+    seeds = (42, 7, 42)
+    rows = selection_stability(prepared, seeds=seeds, k=5).collect()
+    default = fit_selection(prepared.usable().where(F.col("is_train")), prepared).ranking[:5]
+    other = fit_selection(prepared.usable(seed=7).where(F.col("is_train")), prepared).ranking[:5]
+    # Rank under the first seed is the default selection's rank.
+    assert {r.slot: r.default_rank for r in rows if r.default_rank} == \
+        {s: i + 1 for i, s in enumerate(default)}
+    # Brute force: how many of the three splits pick each slot, and its rank range.
+    for r in rows:
+        picks = [lst.index(r.slot) + 1 for lst in (default, other, default) if r.slot in lst]
+        assert r.n_seeds == len(picks) and r.share_seeds == len(picks) / 3
+        assert (r.best_rank, r.worst_rank) == (min(picks), max(picks))
+        assert r.column_name == prepared.layout.describe(r.slot)[0]
+    assert {r.slot for r in rows} == set(default) | set(other)
+    with pytest.raises(ValueError):
+        selection_stability(prepared, seeds=seeds, k=0)
