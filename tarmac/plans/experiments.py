@@ -12,7 +12,8 @@ The work is shaped for large tables:
 * all linear and ridge fits of the sweep come from one moment aggregation
   and are scored together in one more pass;
 * tree ensembles are fitted by MLlib, several k at a time from a thread
-  pool, so small fits do not leave the cluster idle.
+  pool, so small fits do not leave the cluster idle, while a large table
+  is fitted one model at a time (see ``concurrent_fits``).
 """
 
 from __future__ import annotations
@@ -234,6 +235,20 @@ def score_tree(data: ModelData, model, k: int, normalize: bool = True):
     return row["n_rows"], row["rmse"], row["r2"]
 
 
+def concurrent_fits(data: ModelData, n_fits: int) -> int:
+    """How many tree fits to run at once over the compact model table.
+
+    Every MLlib tree fit caches its own binned copy of the training rows.
+    Enough fits run together to keep about two tasks per core busy, and
+    no more: a table with at least twice as many partitions as the
+    cluster has cores is fitted one model at a time, so cached copies
+    never multiply with the number of fits.
+    """
+    cores = data.frame.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, data.frame.rdd.getNumPartitions())
+    return max(1, min(n_fits, math.ceil(2 * cores / parts)))
+
+
 def sweep(data: ModelData, algorithms: Sequence[str], ks: Sequence[int] = DEFAULT_KS,
           normalize: bool = True, parallelism: int | None = None) -> dict:
     """``{(k, algorithm): (n_test, rmse, r2)}`` for every requested pair."""
@@ -246,7 +261,7 @@ def sweep(data: ModelData, algorithms: Sequence[str], ks: Sequence[int] = DEFAUL
         results.update(score_linear(data, fits, normalize))
     trees = [(k, a) for k in ks for a in algorithms if a in ("RF", "GBR")]
     if trees and parallelism is None:
-        parallelism = min(len(trees), data.frame.sparkSession.sparkContext.defaultParallelism)
+        parallelism = concurrent_fits(data, len(trees))
     if trees:
         def run(pair):
             k, algo = pair

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import random
 
 import numpy as np
@@ -112,3 +113,15 @@ def test_boosting_curve(flights):
     train = [r.train_rmse for r in curve]
     assert all(b <= a + 1e-9 for a, b in zip(train, train[1:]))
     assert abs(curve[-1].test_rmse - modeling.model_summary(model).first().rmse) < 1e-9
+
+
+def test_concurrent_fits_follow_partitions(spark, small_dir):
+    from tarmac.plans.experiments import concurrent_fits, model_data
+    prepared = prepare_flights(FlightTables(spark, small_dir).ontime())
+    data = model_data(prepared, 3)
+    cores = spark.sparkContext.defaultParallelism
+    parts = data.frame.rdd.getNumPartitions()
+    assert concurrent_fits(data, 28) == min(28, -(-2 * cores // parts))
+    assert concurrent_fits(data, 1) == 1
+    wide = dataclasses.replace(data, frame=data.frame.repartition(4 * cores))
+    assert concurrent_fits(wide, 28) == 1
