@@ -135,6 +135,13 @@ def _closest_change(rounded: DataFrame) -> DataFrame:
             .select("of", "best.changed_id", "best.change"))
 
 
+def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """The rows of ``docs`` as often as ``mix_sources`` takes them, with all their columns."""
+    taken = mix_sources(docs, weights).where("copies > 0").select(F.col("doc_id").alias("taken_id"), F.col("copies").alias("times")).distinct()
+    each = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("taken_id"))
+    return each.join(taken, "taken_id").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
+
+
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus mixed by the weights 5, 2 and 1 in turn."""
     return mix_sources(documents(spark, folder))

@@ -214,6 +214,16 @@ def score_quality(docs: DataFrame, scorer: QualityScorer | None = None) -> DataF
     return rows.mapInArrow(partial(_score, scorer), "doc_id long, quality double").withColumn("kept", F.col("quality") >= 0.5)
 
 
+def _keep(scorer: QualityScorer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "text"):
+        yield part.filter(pa.array(scorer(part.column("text")) >= 0.5))
+
+
+def keep_good(docs: DataFrame, scorer: QualityScorer | None = None) -> DataFrame:
+    """The rows of ``docs`` whose text ``score_quality`` keeps, with all their columns."""
+    return docs.mapInArrow(partial(_keep, scorer or fit_quality(docs)), docs.schema)
+
+
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each document of the corpus."""
     return score_quality(documents(spark, folder))
