@@ -25,7 +25,7 @@ from tarmac.llm.common import LOWER, documents, mix, slices, span_hashes, text_b
 # Words of one chain; a longer text is several chains.
 CHAIN = 64
 # Training texts of each language, and chains taken from each.
-TEXTS_PER_LANGUAGE, CHAINS_PER_TEXT = 400, 3
+TEXTS_PER_LANGUAGE, CHAINS_PER_TEXT = 300, 2
 SLOTS = 1 << 16
 UNKNOWN = "und"
 
@@ -130,7 +130,7 @@ def _word_scores(weights: np.ndarray, slots: np.ndarray, starts: np.ndarray) ->
 SCALE = 8.0
 
 
-def train(chains: list[str], languages: list[str], steps: int = 80) -> LanguageTagger:
+def train(chains: list[str], languages: list[str], steps: int = 50) -> LanguageTagger:
     """Fit the field to texts whose words all bear the text's language, by adaptive gradient steps on the likelihood."""
     labels = sorted(set(languages))
     if not labels:
