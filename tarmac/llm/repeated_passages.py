@@ -6,7 +6,7 @@ content: every stretch of ``LENGTH`` bytes has an anchor, the smallest hash of
 its ``ANCHOR``-byte strings, and equal stretches have equal anchors. Stretches
 whose anchor occurs in one document only are never moved.
 
-1. Documents are packed into slices of a few megabytes, compressed, in a
+1. Documents are packed into slices of about a megabyte, compressed, in a
    scratch table. All later steps exchange positions within slices.
 2. Each slice sends its anchors' hashes to ranges of hashes; each range tells
    the slices which of them occur elsewhere, one bit an anchor.
@@ -35,8 +35,8 @@ from tarmac.llm.common import documents, mix, saved, slices, text_bytes
 
 LENGTH, ANCHOR = 50, 16
 # Text of a slice, and expected anchors of a hash range or content bucket.
-SLICE_TEXT = 4 << 20
-GROUP_ANCHORS = 500_000
+SLICE_TEXT = 1 << 20
+GROUP_ANCHORS = 150_000
 
 _SLICE = "slice_id long, doc_ids array<long>, sizes array<long>, texts binary"
 _ANCHORS = "part int, slice_id long, hashes binary"
@@ -60,6 +60,13 @@ def _rows(schema: str, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(columns[name], types[kinds[name]]) for name in kinds], list(kinds))
 
 
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of Arrow batches, one at a time in memory."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield from batch.slice(i, 1).to_pylist()
+
+
 def _open(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A slice's bytes, where its documents start, and their ids."""
     offsets = np.append(0, np.cumsum(np.array(row["sizes"], dtype=np.int64)))
@@ -109,13 +116,12 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 def _send_anchors(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            hashes = np.unique(anchors(*_open(row)[:2])[0])
-            cuts = np.searchsorted(_part(hashes, parts), np.arange(parts + 1))
-            used = np.flatnonzero(np.diff(cuts))
-            short = _short(hashes)
-            yield _rows(_ANCHORS, part=used, slice_id=np.full(len(used), row["slice_id"]), hashes=[short[cuts[p]:cuts[p + 1]].tobytes() for p in used])
+    for row in _each(batches):
+        hashes = np.unique(anchors(*_open(row)[:2])[0])
+        cuts = np.searchsorted(_part(hashes, parts), np.arange(parts + 1))
+        used = np.flatnonzero(np.diff(cuts))
+        short = _short(hashes)
+        yield _rows(_ANCHORS, part=used, slice_id=np.full(len(used), row["slice_id"]), hashes=[short[cuts[p]:cuts[p + 1]].tobytes() for p in used])
 
 
 def _find_shared(group: pa.Table) -> pa.Table:
@@ -128,33 +134,32 @@ def _find_shared(group: pa.Table) -> pa.Table:
 
 def _send_stretches(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches with shared anchors by content bucket; copies within the slice are settled here."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            data, offsets, doc_ids = _open(row)
-            hashes, doc, starts, ends = anchors(data, offsets)
-            distinct, place = np.unique(hashes, return_inverse=True)
-            part = _part(distinct, parts)
-            cuts = np.searchsorted(part, np.arange(parts + 1))
-            shared = np.zeros(len(distinct), dtype=bool)
-            for found in row["found"] or ():
-                a, b = cuts[found["part"]], cuts[found["part"] + 1]
-                shared[a:b] = np.unpackbits(np.frombuffer(found["shared"], np.uint8), count=b - a)
-            first = np.full(len(distinct), len(offsets))
-            np.minimum.at(first, place, doc)
-            last = np.zeros(len(distinct), dtype=np.int64)
-            np.maximum.at(last, place, doc)
-            keep = np.flatnonzero((shared | (first < last))[place])
-            keep = keep[np.argsort(part[place[keep]], kind="stable")]
-            raw, bounds = data.tobytes(), np.searchsorted(part[place[keep]], np.arange(parts + 1))
-            for p in np.flatnonzero(np.diff(bounds)):
-                seen: dict[bytes, int] = {}
-                own, again = [], []
-                for i in keep[bounds[p]:bounds[p + 1]].tolist():
-                    owner = seen.setdefault(raw[starts[i]:ends[i]], i)
-                    (again if doc_ids[doc[i]] > doc_ids[doc[owner]] else own).append(i)
-                yield _rows(_STRETCHES, part=[p], slice_id=[row["slice_id"]], texts=[b"".join(raw[starts[i]:ends[i]] for i in own)], sizes=[(ends - starts)[own].tobytes()],
-                            doc_ids=[doc_ids[doc[own]].tobytes()], starts=[starts[own].tobytes()],
-                            again_starts=[starts[again].tobytes()], again_ends=[ends[again].tobytes()])
+    for row in _each(batches):
+        data, offsets, doc_ids = _open(row)
+        hashes, doc, starts, ends = anchors(data, offsets)
+        distinct, place = np.unique(hashes, return_inverse=True)
+        part = _part(distinct, parts)
+        cuts = np.searchsorted(part, np.arange(parts + 1))
+        shared = np.zeros(len(distinct), dtype=bool)
+        for found in row["found"] or ():
+            a, b = cuts[found["part"]], cuts[found["part"] + 1]
+            shared[a:b] = np.unpackbits(np.frombuffer(found["shared"], np.uint8), count=b - a)
+        first = np.full(len(distinct), len(offsets))
+        np.minimum.at(first, place, doc)
+        last = np.zeros(len(distinct), dtype=np.int64)
+        np.maximum.at(last, place, doc)
+        keep = np.flatnonzero((shared | (first < last))[place])
+        keep = keep[np.argsort(part[place[keep]], kind="stable")]
+        raw, bounds = data.tobytes(), np.searchsorted(part[place[keep]], np.arange(parts + 1))
+        for p in np.flatnonzero(np.diff(bounds)):
+            seen: dict[bytes, int] = {}
+            own, again = [], []
+            for i in keep[bounds[p]:bounds[p + 1]].tolist():
+                owner = seen.setdefault(raw[starts[i]:ends[i]], i)
+                (again if doc_ids[doc[i]] > doc_ids[doc[owner]] else own).append(i)
+            yield _rows(_STRETCHES, part=[p], slice_id=[row["slice_id"]], texts=[b"".join(raw[starts[i]:ends[i]] for i in own)], sizes=[(ends - starts)[own].tobytes()],
+                        doc_ids=[doc_ids[doc[own]].tobytes()], starts=[starts[own].tobytes()],
+                        again_starts=[starts[again].tobytes()], again_ends=[ends[again].tobytes()])
 
 
 @dataclass(frozen=True)
@@ -230,21 +235,20 @@ def _match(group: pa.Table) -> pa.Table:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the covered bytes of each document of a slice."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            data, offsets, doc_ids = _open(row)
-            cover = np.zeros(len(data) + 1, dtype=np.int64)
-            for found in row["found"] or ():
-                cover += np.bincount(np.frombuffer(found["starts"], np.int64), minlength=len(cover))
-                cover -= np.bincount(np.frombuffer(found["ends"], np.int64), minlength=len(cover))
-            gone = np.cumsum(cover[:-1]) > 0
-            texts, removed, spans = [], [], []
-            for a, b in zip(offsets[:-1], offsets[1:]):
-                own = gone[a:b]
-                texts.append(data[a:b][~own].tobytes())
-                removed.append(int(own.sum()))
-                spans.append(int((own & ~np.append(False, own[:-1])[:len(own)]).sum()))
-            yield _rows(_KEPT, doc_id=doc_ids, n_bytes=np.diff(offsets), n_removed=removed, n_spans=spans, kept_text=texts)
+    for row in _each(batches):
+        data, offsets, doc_ids = _open(row)
+        cover = np.zeros(len(data) + 1, dtype=np.int64)
+        for found in row["found"] or ():
+            cover += np.bincount(np.frombuffer(found["starts"], np.int64), minlength=len(cover))
+            cover -= np.bincount(np.frombuffer(found["ends"], np.int64), minlength=len(cover))
+        gone = np.cumsum(cover[:-1]) > 0
+        texts, removed, spans = [], [], []
+        for a, b in zip(offsets[:-1], offsets[1:]):
+            own = gone[a:b]
+            texts.append(data[a:b][~own].tobytes())
+            removed.append(int(own.sum()))
+            spans.append(int((own & ~np.append(False, own[:-1])[:len(own)]).sum()))
+        yield _rows(_KEPT, doc_id=doc_ids, n_bytes=np.diff(offsets), n_removed=removed, n_spans=spans, kept_text=texts)
 
 
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary"

@@ -24,7 +24,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +38,10 @@ from tarmac.sizing import scratch_path
 
 # Tokens of one block, unless a single document has more.
 BLOCK_TOKENS = 1 << 20
-# Words whose ids a task remembers.
-KNOWN_WORDS = 500_000
+# Words whose ids a Python worker remembers.
+KNOWN_WORDS = 1_000_000
+# New words that are encoded as one text.
+JOINED_WORDS = 1000
 END_ID = 0
 BLOCKS = "first_id long, ranks binary, control binary, data binary, doc_ids array<long>, lengths array<long>"
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
@@ -83,6 +85,8 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.spaced = np.zeros(1 + max(self.tokenizer.get_vocab().values()), dtype=bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
         self.known: dict[str, int] = {}
         self._forget()
 
@@ -95,17 +99,21 @@ class WordEncoder:
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
 
-    def _learn(self, pieces: list[str]) -> np.ndarray:
-        """The number under which each piece is known, encoding the new ones."""
-        new = [p for p in pieces if p not in self.known]
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """The number under which each word, with a space before it, is known; new ones are encoded.
+
+        Only the first token of each word begins with a space, so many words
+        are encoded as one text and told apart by that.
+        """
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self._forget()
-            new = pieces
-        ids, lengths = self._encode(new)
+            new = words
+        ids, _ = self._encode([" " + " ".join(new[i:i + JOINED_WORDS]) for i in range(0, len(new), JOINED_WORDS)])
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        self.starts = np.concatenate([self.starts[:-1], len(self.ids) + np.flatnonzero(self.spaced[ids]), [len(self.ids) + len(ids)]])
         self.ids = np.concatenate([self.ids, ids])
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -114,18 +122,19 @@ class WordEncoder:
         bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
         words = parts.flatten().dictionary_encode()
         places, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
-        # A text's first piece has no space before it.
-        heads = [distinct[i] for i in places[bounds[:-1]]]
         odd = np.array([not w or w[0].isspace() or any(s in w for s in self.special) for w in distinct], dtype=bool)
         whole = np.maximum.reduceat(odd[places], bounds[:-1])
-        numbers = self._learn([" " + w for w in distinct] + list(dict.fromkeys(heads)))
-        each = numbers[:len(distinct)][places]
-        each[bounds[:-1]] = [self.known[h] for h in heads]
-        lengths = np.diff(self.starts)[each]
+        numbers = np.zeros(len(distinct), dtype=np.int64)
+        numbers[~odd] = self._learn([w for w, skip in zip(distinct, odd) if not skip])
+        # A text's first word has no space before it.
+        heads, head_sizes = self._encode([distinct[i] for i in places[bounds[:-1]]])
+        each = numbers[places]
+        lengths = np.diff(self.starts)[each] if len(self.known) else np.zeros(len(each), np.int64)
+        lengths[bounds[:-1]] = 0
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(self.starts[each] - ends + lengths, lengths) + np.arange(ends[-1])]
         cuts = np.append(0, ends)[bounds]
-        found = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        found = [np.append(head, ids[a:b]) for head, a, b in zip(np.split(heads, np.cumsum(head_sizes)[:-1]), cuts[:-1], cuts[1:])]
         direct = np.flatnonzero(whole)
         if len(direct):
             ids, lengths = self._encode([texts[i].as_py() for i in direct])
@@ -134,9 +143,15 @@ class WordEncoder:
         return found
 
 
+@cache
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(definition)
+
+
 def _blocks(definition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of one task's documents, which come in ascending id order."""
-    encoder = WordEncoder(definition.value)
+    encoder = _encoder(definition.value)
     doc_ids, found, size = [], [], 0
 
     def block() -> pa.RecordBatch:
