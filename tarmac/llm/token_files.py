@@ -25,6 +25,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -96,8 +97,8 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum())), lengths
+        lengths = np.array([len(ids) for ids in found], dtype=np.int64)
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
 
     def _learn(self, words: list[str]) -> np.ndarray:
         """The number under which each word, with a space before it, is known; new ones are encoded.
@@ -113,7 +114,7 @@ class WordEncoder:
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.starts = np.concatenate([self.starts[:-1], len(self.ids) + np.flatnonzero(self.spaced[ids]), [len(self.ids) + len(ids)]])
         self.ids = np.concatenate([self.ids, ids])
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return np.array([self.known[w] for w in words], dtype=np.int64)
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -122,10 +123,13 @@ class WordEncoder:
         bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
         words = parts.flatten().dictionary_encode()
         places, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
-        odd = np.array([not w or w[0].isspace() or any(s in w for s in self.special) for w in distinct], dtype=bool)
+        first = pc.utf8_slice_codeunits(words.dictionary, 0, 1)
+        odd = pc.or_(pc.utf8_is_space(first), pc.equal(first, "")).to_numpy(zero_copy_only=False)
         whole = np.maximum.reduceat(odd[places], bounds[:-1])
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         numbers = np.zeros(len(distinct), dtype=np.int64)
-        numbers[~odd] = self._learn([w for w, skip in zip(distinct, odd) if not skip])
+        numbers[~odd] = self._learn(words.dictionary.filter(pa.array(~odd)).to_pylist() if odd.any() else distinct)
         # A text's first word has no space before it.
         heads, head_sizes = self._encode([distinct[i] for i in places[bounds[:-1]]])
         each = numbers[places]
