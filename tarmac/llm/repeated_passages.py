@@ -36,7 +36,7 @@ from tarmac.llm.common import documents, mix, saved, slices, text_bytes
 LENGTH, ANCHOR = 50, 16
 # Text of a slice, and expected anchors of a hash range or content bucket.
 SLICE_TEXT = 1 << 20
-GROUP_ANCHORS = 150_000
+GROUP_ANCHORS = 300_000
 
 _SLICE = "slice_id long, doc_ids array<long>, sizes array<long>, texts binary"
 _ANCHORS = "part int, slice_id long, hashes binary"
@@ -102,7 +102,8 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     starts = np.flatnonzero(begins)
     doc = np.searchsorted(offsets, starts, side="right") - 1
     ends = np.minimum(np.append(starts[1:], len(data)) - 1 + LENGTH, offsets[doc + 1])
-    return least[starts], doc, starts, ends
+    # The smallest hashes are mostly low numbers; mixed again, they spread evenly over ranges.
+    return mix(least[starts]), doc, starts, ends
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -112,7 +113,7 @@ def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
 
 def _short(hashes: np.ndarray) -> np.ndarray:
     """Bits of the hashes that tell them apart within their range."""
-    return (mix(hashes) >> np.uint64(32)).astype(np.uint32)
+    return hashes.astype(np.uint32)
 
 
 def _send_anchors(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
