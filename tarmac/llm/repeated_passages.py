@@ -238,10 +238,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the covered bytes of each document of a slice."""
     for row in _each(batches):
         data, offsets, doc_ids = _open(row)
-        cover = np.zeros(len(data) + 1, dtype=np.int64)
-        for found in row["found"] or ():
-            cover += np.bincount(np.frombuffer(found["starts"], np.int64), minlength=len(cover))
-            cover -= np.bincount(np.frombuffer(found["ends"], np.int64), minlength=len(cover))
+        starts, ends = (np.frombuffer(b"".join(found[name] for found in row["found"] or ()), np.int64) for name in ("starts", "ends"))
+        cover = np.bincount(starts, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
         gone = np.cumsum(cover[:-1]) > 0
         texts, removed, spans = [], [], []
         for a, b in zip(offsets[:-1], offsets[1:]):
