@@ -24,7 +24,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 BLOCK = 64
 CORRECTIONS = 3
-_WORDS = F.lit(r"[^\x20\x09-\x0D]+")
+_WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFr
     """
     sizes = saved(docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col("text").cast("string"), _WORDS), F.lit(0)).cast("long").alias("size")), "sizes")
+        F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(_WORDS)), F.lit(0)).cast("long").alias("size")), "sizes")
     targets = saved(source_targets(sizes, weights), "targets")
     due = sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     due = due.withColumn("ratio", F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(MOST_COPIES)))).otherwise(0.0))

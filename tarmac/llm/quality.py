@@ -27,6 +27,9 @@ from tarmac.llm.common import documents, mix, slices, span_hashes, text_bytes, w
 TRAINING_DOCUMENTS = 3000
 FEATURES = 4096
 POOR_PRIOR = 0.2
+# The labellers' bounds are set so that at most this share of fine texts is called poor by any of them.
+# Without that, texts that are bad in one way only could pass for a kind of fine text.
+MOST_FALSE = 0.001
 # Texts with fewer words are too short to look poor; every labeller passes them.
 LEAST_WORDS = 8
 
@@ -109,6 +112,8 @@ def posteriors(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
             mass = weight * share
             rates = np.array([[mass[cast[:, j] == v].sum() + 1 for v in range(3)] for j in range(cast.shape[1])])
             rates /= rates.sum(axis=1, keepdims=True)
+            if log:  # fine texts
+                rates[:, _POOR] = np.minimum(rates[:, _POOR], MOST_FALSE)
             log.append(np.log(mass.sum() + 10 * prior) + np.log(rates[np.arange(cast.shape[1]), cast]).sum(axis=1))
         poor = 1 / (1 + np.exp(np.clip(log[1] - log[0], -50, 50)))
     return dict(zip(patterns.tolist(), poor.tolist()))
@@ -169,7 +174,7 @@ class QualityScorer:
 def _train(features: np.ndarray, poor: np.ndarray, steps: int = 300) -> QualityScorer:
     """Logistic regression on soft labels by accelerated gradient steps."""
     weights, poor = np.zeros(FEATURES + 1, np.float32), poor.astype(np.float32)
-    ahead, momentum = weights.copy(), np.float32(0.9)
+    ahead, momentum = weights.copy(), np.float32(0.98)
     features = np.column_stack([features, np.ones(len(features), features.dtype)])
     rate = np.float32(4 / max((features**2).sum(axis=1).mean(), 1e-9))
     for _ in range(steps):
