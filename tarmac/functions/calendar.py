@@ -41,4 +41,4 @@ def epoch_seconds(year: Column, month: Column, day: Column, zone: str = "UTC") -
 
 def real_date(year: Column, month: Column, day: Column) -> Column:
     """The calendar date of integer parts, NULL when they form no real date."""
-    return F.to_date(F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
+    return F.to_date(F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)))

@@ -34,15 +34,19 @@ GBT_STEP_SIZE = 0.1
 RF_SEED = 235498149
 GBT_SEED = -131597770
 
-# Relative size below which a feature's variance counts as zero, and below
-# which a singular value of the correlation matrix is treated as zero.
-_CONSTANT_TOLERANCE = 1e-12
+# Relative size below which a singular value of the correlation matrix is treated as zero.
 _RANK_TOLERANCE = 1e-10
+# Spread, relative to the mean, that rounding alone gives a feature with one value.
+_ROUNDING = 16 * np.finfo(float).eps
 
 
 @dataclass(frozen=True)
 class Moments:
-    """Counts, sums and cross-products of features and label over some rows."""
+    """Counts, sums and cross-products of features and label over some rows.
+
+    Products are taken about ``centre_x`` and ``centre_y``, values close to the
+    means, so that features with large means keep their precision.
+    """
 
     n: float
     sx: np.ndarray
@@ -50,6 +54,8 @@ class Moments:
     sxx: np.ndarray
     sxy: np.ndarray
     syy: float
+    centre_x: np.ndarray | float = 0.0
+    centre_y: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -69,16 +75,19 @@ class LinearFit:
 
 def collect_moments(df: DataFrame, feature_sets: Mapping[object, Sequence[Column]],
                     label: Column) -> dict[object, Moments]:
-    """Moments of every feature set over ``df`` in a single aggregation.
+    """Moments of every feature set over ``df`` in two aggregations: means, then products about them.
 
     Each set's features are evaluated once in a projection, so the
-    aggregate only multiplies and sums plain columns.
+    aggregates only multiply and sum plain columns.
     """
     cols, names = [label.cast("double").alias("y")], {}
     for g, (key, feats) in enumerate(feature_sets.items()):
         names[key] = [f"x{g}_{i}" for i in range(len(feats))]
         cols += [x.cast("double").alias(n) for x, n in zip(feats, names[key])]
     frame = df.select(*cols)
+    means = frame.agg(*[F.avg(c).alias(c) for c in frame.columns]).first().asDict()
+    means = {c: float(v or 0.0) for c, v in means.items()}
+    frame = frame.select(*[(F.col(c) - F.lit(means[c])).alias(c) for c in frame.columns])
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") ** 2).alias("syy")]
     for key, xs in names.items():
         for i, a in enumerate(xs):
@@ -96,22 +105,17 @@ def collect_moments(df: DataFrame, feature_sets: Mapping[object, Sequence[Column
                 sxx[i, j] = sxx[j, i] = row[f"p_{xs[i]}_{xs[j]}"] or 0.0
         result[key] = Moments(
             n=n, sx=np.array([row[f"s_{a}"] or 0.0 for a in xs]), sy=float(row["sy"] or 0.0),
-            sxx=sxx, sxy=np.array([row[f"sy_{a}"] or 0.0 for a in xs]), syy=float(row["syy"] or 0.0))
+            sxx=sxx, sxy=np.array([row[f"sy_{a}"] or 0.0 for a in xs]), syy=float(row["syy"] or 0.0),
+            centre_x=np.array([means[a] for a in xs]), centre_y=means["y"])
     return result
 
 
-def restrict(m: Moments, idx: Sequence[int]) -> Moments:
-    """Moments of a subset of the features."""
-    idx = list(idx)
-    return Moments(m.n, m.sx[idx], m.sy, m.sxx[np.ix_(idx, idx)], m.sxy[idx], m.syy)
-
-
 def _covariances(m: Moments):
     xbar, ybar = m.sx / m.n, m.sy / m.n
     cov = m.sxx / m.n - np.outer(xbar, xbar)
     cxy = m.sxy / m.n - xbar * ybar
     vy = max(m.syy / m.n - ybar * ybar, 0.0)
-    return xbar, ybar, cov, cxy, vy
+    return m.centre_x + xbar, m.centre_y + ybar, cov, cxy, vy
 
 
 def solve_linear(m: Moments, reg_param: float = 0.0) -> LinearFit:
@@ -131,8 +135,7 @@ def solve_linear(m: Moments, reg_param: float = 0.0) -> LinearFit:
     xbar, ybar, cov, cxy, vy = _covariances(m)
     beta = np.zeros(k)
     var = np.diag(cov) if k else np.zeros(0)
-    second = np.abs(m.sxx.diagonal()) / m.n if k else np.zeros(0)
-    live = var > _CONSTANT_TOLERANCE * np.maximum(second, 1e-300)
+    live = np.sqrt(np.maximum(var, 0.0)) > _ROUNDING * np.abs(xbar)
     if live.any():
         s = np.sqrt(var[live])
         corr = cov[np.ix_(live, live)] / np.outer(s, s)

@@ -139,9 +139,12 @@ def _per_k(data: ModelData, ks: Sequence[int], normalize: bool) -> tuple[DataFra
     return rows.select("is_train", "label", "k", *feats), ranked
 
 
-def _gram_partials(m: int, ks: list[int], normalize: bool):
+def _gram_partials(m: int, ks: list[int], normalize: bool, centres: dict | None = None):
     """Per-partition augmented Gram matrices ``[1, x, y]ᵀ[1, x, y]`` for every k.
 
+    With ``centres`` (k to a vector for x and y) products are taken about
+    them; without, only the sums ``[1, x, y]`` are returned.
+
     Runs inside the tasks on Arrow batches with NumPy (a k×k product per
     batch), so each partition returns one small matrix per k whatever its
     row count. Self-contained: it needs nothing but NumPy and pandas.
@@ -160,14 +163,18 @@ def _gram_partials(m: int, ks: list[int], normalize: bool):
                     total[total == 0] = 1.0
                     x = x / total[:, None]
                 z = np.column_stack([np.ones(len(y)), x, y])
-                g = z.T @ z
+                if centres is None:
+                    g = z.sum(axis=0)
+                else:
+                    z[:, 1:] -= centres[k]
+                    g = z.T @ z
                 acc[k] = g if k not in acc else acc[k] + g
         yield pd.DataFrame({"k": list(acc), "g": [acc[k].ravel().tolist() for k in acc]})
     return run
 
 
 def linear_fits(data: ModelData, ks: Sequence[int], normalize: bool = True) -> dict:
-    """LR and GLR fits for every k from one pass over the training rows.
+    """LR and GLR fits for every k from two passes over the training rows: means, then products about them.
 
     Each task sums augmented Gram matrices of its rows for every k (slots in
     rank order, so the selection for k is the first k columns); a small
@@ -178,19 +185,23 @@ def linear_fits(data: ModelData, ks: Sequence[int], normalize: bool = True) -> d
     ranked = data.selection.ranking[:max(ks)]
     m = len(ranked)
     rows = data.train().select("label", *[F.col(f"s{s}").alias(f"r{j}") for j, s in enumerate(ranked)])
-    partials = rows.mapInPandas(_gram_partials(m, ks, normalize), "k int, g array<double>")
-    sums = (partials.select("k", F.posexplode("g").alias("pos", "v"))
-            .groupBy("k", "pos").agg(F.sum("v").alias("v")).collect())
-    grams = {}
-    for r in sums:
-        grams.setdefault(r.k, {})[r.pos] = r.v
+
+    def summed(centres: dict | None) -> dict[int, np.ndarray]:
+        partials = rows.mapInPandas(_gram_partials(m, ks, normalize, centres), "k int, g array<double>")
+        sums = (partials.select("k", F.posexplode("g").alias("pos", "v"))
+                .groupBy("k", "pos").agg(F.sum("v").alias("v")).orderBy("k", "pos").collect())
+        return {k: np.array([r.v for r in sums if r.k == k]) for k in ks}
+
+    totals = summed(None)
+    centres = {k: t[1:] / t[0] if len(t) else np.zeros(min(k, m) + 1) for k, t in totals.items()}
+    grams = summed(centres)
     fits = {}
     for k in ks:
         kk = min(k, m)
         size = kk + 2
-        g = np.array([grams.get(k, {}).get(i, 0.0) for i in range(size * size)]).reshape(size, size)
+        g = (grams[k] if len(grams[k]) else np.zeros(size * size)).reshape(size, size)
         moments = Moments(g[0, 0], g[0, 1:kk + 1], g[0, kk + 1], g[1:kk + 1, 1:kk + 1],
-                          g[1:kk + 1, kk + 1], g[kk + 1, kk + 1])
+                          g[1:kk + 1, kk + 1], g[kk + 1, kk + 1], centres[k][:-1], centres[k][-1])
         fits[(k, "LR")] = solve_linear(moments)
         fits[(k, "GLR")] = solve_linear(moments, GLR_REG_PARAM)
     return fits

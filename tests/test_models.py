@@ -125,3 +125,14 @@ def test_concurrent_fits_follow_partitions(spark, small_dir):
     assert concurrent_fits(data, 1) == 1
     wide = dataclasses.replace(data, frame=data.frame.repartition(4 * cores))
     assert concurrent_fits(wide, 28) == 1
+
+
+def test_features_with_large_means_keep_their_coefficients(spark):
+    # Seconds since 1970 vary little for their size, but they are no constant.
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.normal(size=500), 1.2e9 + rng.uniform(0, 800, 500), np.full(500, 0.1)])
+    y = 2 * x[:, 0] + 0.05 * (x[:, 1] - 1.2e9) + rng.normal(size=500)
+    df = spark.createDataFrame([(*map(float, row), float(v)) for row, v in zip(x, y)], "a double, b double, c double, y double")
+    fit = solve_linear(collect_moments(df, {0: [F.col("a"), F.col("b"), F.col("c")]}, F.col("y"))[0])
+    centred = np.column_stack([x[:, 0] - x[:, 0].mean(), x[:, 1] - x[:, 1].mean()])
+    assert np.allclose(fit.coefficients, [*np.linalg.lstsq(centred, y - y.mean(), rcond=None)[0], 0.0], rtol=1e-6)

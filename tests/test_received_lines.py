@@ -14,6 +14,9 @@ import csv
 import re
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from tarmac.functions.calendar import real_date
 from tarmac.operators import corrections
 from tarmac.roles import ONTIME_COLUMNS
 from tarmac.sources import lines as received
@@ -249,13 +252,15 @@ def test_merge_corrections_is_an_upsert(spark):
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
     # Flight 10 on day 1 was restated by b.csv (carrier written " aa "), so both old copies go.
     assert not [r for r in got if r.row_id in (1, 2)]
-    # Merging the same lines into the merged table again keeps every keyed
-    # record as it is; only the lines without a complete key are added twice.
-    again = corrections.merge_corrections(
-        ontime_frame(spark, [(i + 100, *r[3:]) for i, r in enumerate(got)]), loaded).collect()
-    first = sorted(tuple(r[3:]) for r in got)
-    extra = sorted(tuple(r[c] for c in ONTIME_COLUMNS) for r in unkeyed)
-    assert sorted(tuple(r[3:]) for r in again) == sorted(first + extra)
+    # Merging the same lines into the merged table again changes nothing, lines without a complete key included.
+    merged = corrections.merge_corrections(ontime_frame(spark, ontime), loaded)
+    again = corrections.merge_corrections(merged, loaded).collect()
+    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, got), key=repr)
+
+
+def test_a_very_long_quoted_field_is_one_field(spark):
+    text = 'a,"' + 'x,""y' * 20_000 + '",b'
+    assert spark.createDataFrame([(text,)], "t string").select(received.field_count(F.col("t"))).first()[0] == 3
 
 
 def test_restatements_compare_latest_record(spark):
@@ -271,3 +276,25 @@ def test_restatements_compare_latest_record(spark):
     assert (r.file_name, r.new_arr_delay, r.old_cancelled, r.new_cancelled) == ("d.csv", "45", "0", "1")
     # Flights with no record in the table are not restatements.
     assert set(got) == {(1, 10), (1, 20)}
+
+
+def test_csv_folder_drops_ragged_lines_whatever_is_selected(spark, tmp_path):
+    good = ",".join(str(i) for i in range(29))
+    quoted = ",".join(['"a, ""b"""', *(str(i) for i in range(28))])
+    for name, lines in (("a.csv", [good, "1,2,3", quoted]), ("b.csv", [good + ",extra", "", good])):
+        (tmp_path / name).write_text("\n".join([",".join(ONTIME_COLUMNS), *lines]) + "\n")
+    df = received.read_csv_folder(spark, str(tmp_path))
+    assert df.columns == list(ONTIME_COLUMNS)
+    assert df.count() == len(df.select("Year").collect()) == len(df.collect()) == 3
+    assert sorted(r.Year for r in df.select("Year").collect()) == ["0", "0", 'a, "b"']
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert str(spark.range(1).select(real_date(F.lit(2008), F.lit(3), F.lit(5))).first()[0]) == "2008-03-05"
+            assert spark.range(1).select(real_date(F.lit(2008), F.lit(6), F.lit(31))).first()[0] is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
