@@ -20,7 +20,7 @@ from tarmac.operators.encoding import count_categories, index_column, l1_normali
 from tarmac.operators.selection import slot_variances, top_k
 from tarmac.plans import experiments, modeling, reports
 from tarmac.plans.features import fit_selection
-from tarmac.plans.prepare import model_table_columns, prepare_flights, typed_flights
+from tarmac.plans.prepare import assembled_rows, model_table_columns, prepare_flights, typed_flights, usable_rows
 from tarmac.roles import CATEGORICAL_FEATURES, LABEL, ONTIME_COLUMNS, RAW_NUMERIC_COLUMNS
 from tarmac.sizing import persisted
 from tarmac.sources import lines as received
@@ -31,6 +31,11 @@ def _tables(spark: SparkSession, root: str) -> FlightTables:
     return FlightTables(spark, root)
 
 
+def _typed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed records of flights not cancelled, for jobs that need no category codes."""
+    return typed_flights(cleaning.filter_cancelled(_tables(spark, root).ontime()))
+
+
 # ---------------------------------------------------------------- cleaning
 
 def cast_integers(spark: SparkSession, root: str) -> DataFrame:
@@ -199,27 +204,23 @@ def feature_slot_map(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Full-width feature vector of every record with all numerics present."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    return prepared.assembled().select("row_id", "label", prepared.layout.dense_vector().alias("features"))
+    return assembled_rows(_typed(spark, root)).select("row_id", "label", prepared.layout.dense_vector().alias("features"))
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Reproducible training/test side of every assembled record."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    return prepared.assembled().select("row_id", md5_train_flag(F.col("row_id")).alias("is_train"))
+    return assembled_rows(_typed(spark, root)).select("row_id", md5_train_flag(F.col("row_id")).alias("is_train"))
 
 
 def label_classes(spark: SparkSession, root: str) -> DataFrame:
     """Distinct arrival-delay values of the training rows and their counts."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    train = prepared.usable().where(F.col("is_train"))
+    train = usable_rows(_typed(spark, root)).where(F.col("is_train"))
     return train.groupBy(F.col(LABEL).alias("arr_delay")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def split_balance(spark: SparkSession, root: str) -> DataFrame:
     """Training and test counts per season and carrier."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    usable = prepared.usable()
+    usable = usable_rows(_typed(spark, root))
     return (usable.groupBy("Season", "UniqueCarrier")
             .agg(F.count_if(F.col("is_train")).alias("n_train"),
                  F.count_if(~F.col("is_train")).alias("n_test"))
@@ -228,8 +229,7 @@ def split_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_by_season(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A reproducible ~1% sample of assembled records, decided per row_id."""
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    rows = prepared.assembled()
+    rows = assembled_rows(_typed(spark, root))
     return (rows.where(seeded_uniform(F.col("row_id"), seed) < fraction)
             .select("row_id", "Season", "label"))
 
@@ -253,8 +253,7 @@ def label_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of each numeric feature with arrival delay (training rows)."""
     from tarmac.operators.selection import label_correlations as correlations
     from tarmac.roles import NUMERIC_FEATURES
-    prepared = prepare_flights(_tables(spark, root).ontime())
-    train = prepared.usable().where(F.col("is_train"))
+    train = usable_rows(_typed(spark, root)).where(F.col("is_train"))
     return correlations(train, NUMERIC_FEATURES)
 
 
@@ -366,8 +365,7 @@ def holdout_r2(spark: SparkSession, root: str, algorithm: str = "GLR", k: int =
 
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Held-out score of always predicting the training mean."""
-    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
-        return modeling.mean_baseline(prepared.usable())
+    return modeling.mean_baseline(usable_rows(_typed(spark, root)))
 
 
 def dep_delay_baseline(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -42,6 +44,17 @@ def typed_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id") -> Dat
     return raw.select(*cols)
 
 
+def assembled_rows(typed: DataFrame) -> DataFrame:
+    """Typed records with every numeric present, with ``label``; needs no vocabulary."""
+    present = reduce(and_, (F.col(c).isNotNull() for c in NUMERIC_FEATURES))
+    return typed.where(present).withColumn("label", F.col(LABEL).cast("double"))
+
+
+def usable_rows(typed: DataFrame, key: str = "row_id", seed: int = SPLIT_SEED, bound: str = TRAIN_BOUND_80) -> DataFrame:
+    """Assembled records with a label, with ``is_train``; needs no vocabulary."""
+    return assembled_rows(typed).where(F.col(LABEL).isNotNull()).withColumn("is_train", md5_train_flag(F.col(key), seed, bound))
+
+
 @dataclass
 class PreparedFlights:
     """The model table together with what was fitted to build it."""
@@ -70,20 +83,11 @@ class PreparedFlights:
         ``is_train`` follows the md5 rule on the key, so it does not depend
         on partitioning and copies of a record share a side.
         """
-        present = F.lit(True)
-        for c in NUMERIC_FEATURES:
-            present = present & F.col(c).isNotNull()
-        present = present & F.col(LABEL).isNotNull()
-        return (self.table.where(present)
-                .withColumn("is_train", md5_train_flag(F.col(self.key), seed, bound))
-                .withColumn("label", F.col(LABEL).cast("double")))
+        return usable_rows(self.table, self.key, seed, bound)
 
     def assembled(self) -> DataFrame:
         """Rows with every numeric present; the label is not looked at."""
-        present = F.lit(True)
-        for c in NUMERIC_FEATURES:
-            present = present & F.col(c).isNotNull()
-        return self.table.where(present).withColumn("label", F.col(LABEL).cast("double"))
+        return assembled_rows(self.table)
 
 
 def prepare_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id",
