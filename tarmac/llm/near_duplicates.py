@@ -4,18 +4,22 @@ One hash of every shingle fills all positions of a signature: the hash range
 is cut into bins and each bin keeps its smallest hash. An empty bin borrows
 the value of the first filled bin in a fixed random order of its own
 (optimal densification), so short texts are compared as fairly as long ones.
-Bands of neighbouring bins are bucket keys. In each bucket one document is
-the centre and every other one is paired with it alone, so pairs grow with
-documents and bands, never with the square of a group. The centre differs
-from band to band; two alike documents that a third one parts in one bucket
-meet in another. Every pair is confirmed on the full shingle sets.
+Bands of neighbouring bins are bucket keys, and documents that share a bucket
+may be linked. Comparing all of them would grow with the square of a group, so
+they are compared in rounds. In each bucket one document is the centre, and
+every other one is compared with it alone. The centre is the document whose
+buckets are the fullest: edited copies differ from each other more than from
+the text they were made of, and that text has the values most copies have.
+Later rounds take more centres in the buckets whose documents are not all in
+one group yet, until every two documents of a bucket are in one group or were
+compared. Every pair is compared on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,8 @@ from tarmac.llm.graph import components
 
 BANDS, ROWS = 32, 6
 BINS = BANDS * ROWS
+# Each round takes so many times the centres of the round before.
+MORE_CENTRES = 32
 _DONORS = np.argsort(np.random.Generator(np.random.PCG64(7)).random((BINS, BINS)), axis=1)
 _EDGES = (np.arange(BINS, dtype=np.float64) / BINS * 2.0**64).astype(np.uint64)
 
@@ -69,6 +75,41 @@ def _confirm(size: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iter
         yield part.select(["a", "b"]).filter(pa.array(alike))
 
 
+def _linked(docs: DataFrame, heads: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``(node, component)`` of all linked documents among ``heads`` (``doc_id, n_shingles, bucket``)."""
+    full = heads.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = (heads.join(full, "bucket").groupBy("doc_id").agg(F.sum("n").alias("weight"), F.collect_set(F.struct("bucket", "n_shingles", "n")).alias("held"))
+               .select("doc_id", "weight", F.col("doc_id").alias("component"), F.inline("held")))
+    links, compared, count = [], [], 1
+    while True:
+        members = saved(members, "members")
+        if links and members.isEmpty():
+            return found
+        # In a bucket with no more documents than that, each is a centre.
+        turn = F.when(F.col("n") <= count, F.col("doc_id")).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+        centre = F.struct(F.col("doc_id").alias("centre"), F.col("n_shingles").alias("n_centre"), F.col("component").alias("of_centre"))
+        centres = saved(members.groupBy("bucket", turn.alias("turn")).agg(F.max_by(centre, F.struct("weight", F.xxhash64("doc_id", "bucket"))).alias("c"))
+                        .select("bucket", "c.*"), "centres")
+        pairs = (members.join(centres, "bucket").where("component <> of_centre")
+                 .where(100 * F.least("n_shingles", "n_centre") >= percent * F.greatest("n_shingles", "n_centre"))
+                 .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
+        for earlier in compared:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        compared.append(saved(pairs, "pairs"))
+        texts = (compared[-1].join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+                 .join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
+        links.append(saved(texts.mapInArrow(partial(_confirm, shingle, percent), "a long, b long"), "links"))
+        if len(links) == 1 or not links[-1].isEmpty():
+            found = saved(components(reduce(DataFrame.union, links)), "groups")
+        # A centre is done with in its bucket, and so is a bucket whose other documents are all in one group.
+        rest = (members.select("bucket", "doc_id", "n_shingles", "weight")
+                .join(centres.select("bucket", F.col("centre").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+                .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+        parted = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        members = rest.join(parted.select("bucket", "n"), "bucket")
+        count *= MORE_CENTRES
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets overlap by ``percent`` of their union or more.
 
@@ -85,17 +126,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     signed = saved(docs.mapInArrow(partial(_sign, shingle), "doc_id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     heads = signed.join(classes, (signed.set_key == classes.set_key) & (signed.doc_id == classes.class_id)).select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    order = F.xxhash64("doc_id", "bucket")
-    centres = heads.groupBy("bucket").agg(
-        F.min_by("doc_id", order).alias("centre"), F.min_by("n_shingles", order).alias("n_centre"), F.count("*").alias("n"))
-    pairs = (heads.join(centres.where("n > 1"), "bucket").where("doc_id <> centre")
-             .where(100 * F.least("n_shingles", "n_centre") >= percent * F.greatest("n_shingles", "n_centre"))
-             .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct())
-    pairs = saved(pairs, "pairs")
-    texts = (pairs.join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-             .join(docs.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
-    links = texts.mapInArrow(partial(_confirm, shingle, percent), "a long, b long")
-    found = components(links)
+    found = _linked(docs, heads, shingle, percent)
     classes = classes.join(found, classes.class_id == found.node, "left").select("set_key", F.coalesce("component", "class_id").alias("component_id"))
     return (signed.drop("bands").join(classes, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -71,6 +71,31 @@ def test_near_duplicates_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_edited_copies_are_linked_through_the_text_they_were_made_of(spark):
+    words, draw = prose(7, 300).split(), random.Random(8)
+    made = [(500, " ".join(words))]
+    for i in range(1000):
+        copy = list(words)
+        for k in draw.sample(range(2, 298, 4), 5):  # 0.90 alike with the text, about 0.82 with each other
+            copy[k] = f"edit{i}x{k}"
+        made.append((i if i < 500 else i + 1, " ".join(copy)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string").repartition(8), shingle=3, percent=85)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_alike_documents_are_linked_whichever_is_the_centre(spark):
+    """Chains: each text is alike with its neighbours only, all share most buckets."""
+    words, made = prose(9, 400).split(), []
+    for i in range(40):
+        made.append((i, " ".join(words)))
+        for k in range(5):
+            words[(i * 5 + k) * 4 % 400 + 1] = f"edit{i}x{k}"
+    sets = [{tuple(t.split()[k:k + 3]) for k in range(398)} for _, t in made]
+    alike = [100 * len(a & b) >= 85 * len(a | b) for a, b in zip(sets, sets[1:])]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), shingle=3, percent=85)
+    assert all(alike) and {r.component_id for r in found.collect()} == {0}
+
+
 def test_exact_duplicates_keep_the_largest_id(docs, empty):
     texts = [(i, text or "") for i, text in with_id()]
     want = [(i, max(j for j, t in texts if t == text), sum(t == text for _, t in texts), hashlib.sha256(text.encode()).hexdigest()) for i, text in texts]
