@@ -47,6 +47,11 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), _WORDS_ONLY)
 
 
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Distinct hashes of a text's runs of ``size`` words."""
+    return sets_of_runs(words, np.array([0, len(words)]), size)[0]
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """Postings of a set of benchmark items."""
@@ -59,7 +64,7 @@ class ItemIndex:
     rare: np.ndarray         # whether a term counts for the first bound
     rest: np.ndarray         # per item, the weight of its other terms
     half: int                # words of half a passage; no item is longer
-    questions: list          # word runs of each item
+    questions: list          # word runs of each item; a part shorter than a run is one run of its own length
     answers: list
 
 
@@ -93,7 +98,7 @@ def build_index(item_ids: list, questions: list[str], answers: list[str], k1: fl
             rare[t] = False
     ends = np.cumsum(sizes)
     cuts = np.column_stack([ends - sizes, ends - sizes + np.minimum(asked, sizes), ends])
-    runs = lambda a, z: sets_of_runs(words[a:z], np.array([0, z - a]), RUN)[0]
+    runs = lambda a, z: _runs(words[a:z], min(RUN, z - a))
     return ItemIndex([item_ids[i] for i in good], terms, starts, items, impacts, rare, rest, max(LEAST_HALF, int(sizes.max())),
                      [runs(a, m) for a, m, _ in cuts], [runs(m, z) for _, m, z in cuts])
 
@@ -147,7 +152,7 @@ def search(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float, flo
         items, scores = _retrieve(index, np.unique(known[own]))
         if not len(items):
             continue
-        runs = np.append(sets_of_runs(words[start:stop], np.array([0, stop - start]), RUN)[0], words[start:stop])
+        runs = np.concatenate([_runs(words[start:stop], size) for size in range(1, RUN + 1)])
         for item, score in zip(items.tolist(), scores.tolist()):
             question, answer = (float(np.isin(part, runs).mean()) if len(part) else 1.0 for part in (index.questions[item], index.answers[item]))
             if min(question, answer) >= OVERLAP:

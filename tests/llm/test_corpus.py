@@ -189,6 +189,17 @@ def test_leaked_items_are_found_whole(spark, docs, empty):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, items: list[tuple], texts: list[str]) -> list[tuple[int, int]]:
+    docs = spark.createDataFrame([(i, f"{prose(700 + i, 90)} {text} {prose(800 + i, 90)}") for i, text in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string, answer string"))
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_exact_copies_of_items_with_short_parts_are_found(spark):
+    items = [(i, prose(300 + i, 12), prose(320 + i, 1 + i % 2)) for i in range(6)] + [(i, prose(300 + i, i - 1), None) for i in range(6, 13)]
+    assert leaks(spark, items, [f"{text} {answer or ''}" for _, text, answer in items]) == [(i, i) for i in range(13)]
+
+
 def test_languages_of_texts_held_out(spark, docs, empty):
     small = data_dir("sf0.01")
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang").collect()}
