@@ -9,7 +9,7 @@ to reach the threshold at all. For the passages that do, items are searched in
 blocks: a block whose best possible score is below the threshold is skipped
 (block-max WAND, with the bounds of all blocks added up at once). Each item
 retrieved is confirmed by the word runs that its question and its answer
-share with the passage.
+share with the passage; without an answer, by those of the whole item.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ from tarmac.llm.common import LOWER, documents, sets_of_runs, slices, word_hashe
 THRESHOLD = 0.6
 OVERLAP = 0.6
 RUN = 3
-# Words of the last part of an item that count as its answer when it has no answer column.
-ANSWER_SHARE = 0.25
 # Items with fewer words would match by chance and are left out.
 LEAST_WORDS = 5
 LEAST_HALF = 64
@@ -69,12 +67,11 @@ class ItemIndex:
 
 
 def build_index(item_ids: list, questions: list[str], answers: list[str], k1: float = 1.2, b: float = 0.75) -> ItemIndex | None:
-    """Index items; ``answers`` may be None, then the last words of the question are the answer."""
+    """Index items; an item whose answer is None is confirmed by its whole text alone."""
     texts = pa.array([f"{q or ''} {a or ''}" for q, a in zip(questions, answers)], pa.large_string())
     words, bounds = _words(texts)
     sizes = np.diff(bounds)
     asked = np.diff(_words(pa.array([q or "" for q in questions], pa.large_string()))[1])
-    asked = np.where([a is None for a in answers], np.ceil(sizes * (1 - ANSWER_SHARE)).astype(np.int64), asked)
     good = np.flatnonzero(sizes >= LEAST_WORDS)
     if not len(good):
         return None
@@ -98,7 +95,7 @@ def build_index(item_ids: list, questions: list[str], answers: list[str], k1: fl
             rare[t] = False
     ends = np.cumsum(sizes)
     cuts = np.column_stack([ends - sizes, ends - sizes + np.minimum(asked, sizes), ends])
-    runs = lambda a, z: _runs(words[a:z], min(RUN, z - a))
+    runs = lambda a, z: _runs(words[a:z], max(1, min(RUN, z - a)))
     return ItemIndex([item_ids[i] for i in good], terms, starts, items, impacts, rare, rest, max(LEAST_HALF, int(sizes.max())),
                      [runs(a, m) for a, m, _ in cuts], [runs(m, z) for _, m, z in cuts])
 
@@ -175,7 +172,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` (long) and ``text``; ``benchmark`` has ``item_id``
     and ``text``, and may have ``answer``. Other columns are ignored. Returns
-    ``doc_id, item_id, score, question_overlap, answer_overlap``. Null and
+    ``doc_id, item_id, score, question_overlap, answer_overlap``; the last is 1
+    for items without an answer. Null and
     blank texts match nothing; items under ``LEAST_WORDS`` words and rows
     without an id are left out; repeated rows each give their pairs.
     """

@@ -200,6 +200,13 @@ def test_exact_copies_of_items_with_short_parts_are_found(spark):
     assert leaks(spark, items, [f"{text} {answer or ''}" for _, text, answer in items]) == [(i, i) for i in range(13)]
 
 
+def test_copies_with_any_one_word_changed_are_found(spark):
+    words = prose(400, 24).split()
+    texts = [" ".join([*words[:i], "changed", *words[i + 1:]]) for i in range(24)]
+    items = [(0, " ".join(words), None)] + [(i, prose(400 + i, 30), None) for i in range(1, 9)]
+    assert leaks(spark, items, texts) == [(i, 0) for i in range(24)]
+
+
 def test_languages_of_texts_held_out(spark, docs, empty):
     small = data_dir("sf0.01")
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang").collect()}
