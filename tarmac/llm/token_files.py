@@ -2,8 +2,8 @@
 
 A file is a Parquet table with one row per block of consecutive documents:
 
-``first_id``
-    The smallest document id of the block; blocks do not overlap.
+``part``, ``block``
+    The part of the corpus, in ascending id order, and the block's number in it.
 ``ranks``
     The block's distinct token ids as little-endian unsigned 32-bit integers,
     the most frequent first. A token is stored as its place in this list.
@@ -44,7 +44,7 @@ KNOWN_WORDS = 1_000_000
 # New words that are encoded as one text.
 JOINED_WORDS = 1000
 END_ID = 0
-BLOCKS = "first_id long, ranks binary, control binary, data binary, doc_ids array<long>, lengths array<long>"
+BLOCKS = "block long, ranks binary, control binary, data binary, doc_ids array<long>, lengths array<long>"
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
 
 
@@ -153,23 +153,23 @@ def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
-def _blocks(definition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(definition, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of one task's documents, which come in ascending id order."""
     encoder = _encoder(definition.value)
-    doc_ids, found, size = [], [], 0
+    doc_ids, found, size, number = [], [], 0, 0
 
     def block() -> pa.RecordBatch:
         ranks, control, data = encode(np.concatenate(found))
-        rows = {"first_id": doc_ids[0], "ranks": ranks, "control": control, "data": data, "doc_ids": doc_ids, "lengths": [len(x) for x in found]}
+        rows = {"block": number, "ranks": ranks, "control": control, "data": data, "doc_ids": doc_ids, "lengths": [len(x) for x in found]}
         return pa.RecordBatch.from_pylist([rows], pa.schema([
-            ("first_id", pa.int64()), ("ranks", pa.binary()), ("control", pa.binary()), ("data", pa.binary()),
+            ("block", pa.int64()), ("ranks", pa.binary()), ("control", pa.binary()), ("data", pa.binary()),
             ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))]))
 
     for part in slices(batches, "text"):
         for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder(part.column("text"))):
-            if size and size + len(ids) >= BLOCK_TOKENS:
+            if size and size + len(ids) >= block_tokens:
                 yield block()
-                doc_ids, found, size = [], [], 0
+                doc_ids, found, size, number = [], [], 0, number + 1
             doc_ids.append(doc_id)
             found.append(np.append(ids, np.uint32(END_ID)))
             size += len(ids) + 1
@@ -177,7 +177,7 @@ def _blocks(definition, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield block()
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None, block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode whole texts and write them to ``path`` in ascending id order.
 
     ``docs`` has ``doc_id`` (long) and ``text``; other columns are ignored. A
@@ -185,12 +185,13 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None)
     an id are left out; repeated rows are written each time.
     ``tokenizer_file`` is a definition for the tokenizers library, by default
     ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``.
+    A block has at most ``block_tokens`` tokens, unless a single document has more.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     ordered = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    ordered.mapInArrow(partial(_blocks, definition), BLOCKS).withColumn("part", F.spark_partition_id()).write.parquet(path)
+    ordered.mapInArrow(partial(_blocks, definition, block_tokens), BLOCKS).withColumn("part", F.spark_partition_id()).write.parquet(path)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,12 +216,12 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     over parts first and then over the blocks of each part.
     """
     blocks = spark.read.schema(f"{BLOCKS}, part int").parquet(path)
-    sizes = blocks.select("part", "first_id", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"), F.element_at("doc_ids", -1).alias("last_id"))
+    sizes = blocks.select("part", "block", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select("part", earlier(Window.orderBy("part")).alias("part_start"))
-    starts = (sizes.select("part", "first_id", "last_id", earlier(Window.partitionBy("part").orderBy("first_id", "last_id")).alias("block_start"))
-              .join(parts, "part").select("part", "first_id", "last_id", (F.col("block_start") + F.col("part_start")).alias("block_start")))
-    found = (blocks.withColumn("last_id", F.element_at("doc_ids", -1)).join(starts, ["part", "first_id", "last_id"])
+    starts = (sizes.select("part", "block", earlier(Window.partitionBy("part").orderBy("block")).alias("block_start"))
+              .join(parts, "part").select("part", "block", (F.col("block_start") + F.col("part_start")).alias("block_start")))
+    found = (blocks.join(starts, ["part", "block"])
              .select("ranks", "control", "data", "doc_ids", "lengths", "block_start")
              .mapInArrow(_documents, "block_start long, doc_id long, before long, n_tokens long, ids_crc32 long"))
     return found.select("doc_id", (F.col("block_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

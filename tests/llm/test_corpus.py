@@ -134,6 +134,14 @@ def test_token_files_round_trip(docs, empty):
     assert token_files.token_index(empty).count() == 0
 
 
+def test_copies_of_a_text_that_fill_blocks_of_their_own(spark, tmp_path):
+    made = [(1, prose(1, 5))] + [(2, prose(2, 60))] * 3 + [(3, prose(3, 5))]
+    token_files.write_tokens(spark.createDataFrame(made, "doc_id long, text string"), str(tmp_path / "tokens"), block_tokens=50)
+    found = sorted(token_files.read_token_index(spark, str(tmp_path / "tokens")).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [1, 2, 2, 2, 3]
+    assert [r.start for r in found] == [sum(r.n_tokens for r in found[:i]) for i in range(5)]
+
+
 @pytest.mark.parametrize("ids", [[0], [5] * 9, list(range(70_000)), [3, 100_000, 3, 7]])
 def test_coding_is_exact(ids):
     block = token_files.encode(np.array(ids, np.uint32))
