@@ -2,8 +2,8 @@
 
 Pages of one host come from one template. The trees of a few of its pages are
 aligned by simple tree matching: nodes that pair up with equal text belong to
-the template, those whose text differs are slots. The innermost element that
-holds most of the varying text is the host's article slot. Every page's text
+the template, those whose text differs or that have no partner are slots. The
+innermost element that holds all of the varying text is the host's article slot. Every page's text
 is then read from that slot, without the parts inside it that are marked as
 menus, notices, adverts, forms or comments. A host's pages are never gathered:
 only the few pages it is learned from are, and one short path per host is
@@ -25,8 +25,6 @@ from tarmac.llm.html_tree import BLOCKS, Node, parse, texts
 
 # Pages from which a host's wrapper is learned, those with the smallest hash of their id.
 PAGES_PER_HOST = 4
-# Share of the varying text that the article slot holds.
-SLOT_SHARE = 0.7
 
 
 class Slot:
@@ -55,6 +53,14 @@ class Slot:
                     slot.children.append(new)
                     stack.append((new, child))
 
+    def walk(self) -> Iterator[Slot]:
+        """This node and all below it."""
+        todo = [self]
+        while todo:
+            slot = todo.pop()
+            yield slot
+            todo += slot.children
+
 
 def match(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
     """Simple tree matching: the most node pairs that keep parents and order, and these pairs."""
@@ -75,24 +81,25 @@ def learn_wrapper(pages: list[str]) -> str:
     trees = [Slot(parse(page)) for page in pages]
     varying: Counter = Counter()
     for a, b in combinations(trees, 2):
-        for x, y in match(a, b)[1]:
-            if x.text != y.text:
-                varying[x.path] += sum(map(len, x.text)) + sum(map(len, y.text))
-    if not varying:  # one page, or copies of one page
-        todo = trees[:1]
-        while todo:
-            slot = todo.pop()
+        pairs = match(a, b)[1]
+        same = {id(slot) for pair in pairs if pair[0].text == pair[1].text for slot in pair}
+        for slot in (*a.walk(), *b.walk()):
+            if id(slot) not in same:
+                varying[slot.path] += sum(map(len, slot.text))
+    if not any(varying.values()):  # one page, or copies of one page
+        for slot in (slot for tree in trees[:1] for slot in tree.walk()):
             varying[slot.path] += sum(map(len, slot.text))
-            todo += slot.children
     under: Counter = Counter()
     for path, size in varying.items():
         for depth in range(1, len(path) + 1):
             under[path[:depth]] += size
-    enough = [path for path, size in under.items() if size and size >= SLOT_SHARE * sum(varying.values()) and path[-1] in CONTAINERS]
-    return "/".join(max(enough, key=len, default=()))
+    whole = [path for path, size in under.items() if size and size == sum(varying.values()) and path[-1] in CONTAINERS and NAMED.isdisjoint(path[:-1])]
+    return "/".join(max(whole, key=len, default=()))
 
 
 CONTAINERS = frozenset("body article main section div td".split())
+# Elements that are named as the article; what is inside them is not parted.
+NAMED = frozenset(("article", "main"))
 
 
 def extract(page: str, wrapper: str) -> str:
@@ -113,7 +120,7 @@ def _articles(root: Node) -> list[Node]:
     found, todo = [], [root]
     while todo:
         node = todo.pop()
-        if node.tag in ("article", "main"):
+        if node.tag in NAMED:
             found.append(node)
         elif not node.beside:
             todo.extend(child for child in reversed(node.children) if isinstance(child, Node))

@@ -255,3 +255,11 @@ def test_wrapper_finds_the_slot_without_named_elements():
     wrapper = main_text.learn_wrapper([page.format(prose(i, 30)) for i in range(3)])
     assert wrapper == "html/body/div/section"
     assert re.fullmatch(r"[a-z ]+", main_text.extract(page.format("the text"), wrapper)) and "Menu" not in main_text.extract(page.format("the text"), wrapper)
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_title_and_lead_outside_the_inner_container_stay(tag):
+    page = f"<html><body><nav>Menu</nav><{tag}><h1>Title {{0}}</h1><p>Lead {{0}}</p><div>Body {{1}}</div></{tag}></body></html>"
+    wrapper = main_text.learn_wrapper([page.format(i, prose(i, 40)) for i in range(4)])
+    assert wrapper == f"html/body/{tag}"
+    assert main_text.extract(page.format(7, "text"), wrapper) == "Title 7\n\nLead 7\n\nBody text"
