@@ -1,17 +1,18 @@
-"""Main text of web pages by wrappers learned per host.
+"""Main text of web pages by wrappers learned per host and template.
 
-Pages of one host come from one template. The trees of a few of its pages are
-aligned by simple tree matching: nodes that pair up with equal text belong to
+Pages of one host come from a few templates, told apart by the containers that
+hold their text. The trees of a few pages of each template are aligned by simple tree matching: nodes that pair up with equal text belong to
 the template, those whose text differs or that have no partner are slots. The
-innermost element that holds all of the varying text is the host's article slot. Every page's text
+innermost element that holds all of the varying text is the template's article slot. Every page's text
 is then read from that slot, without the parts inside it that are marked as
 menus, notices, adverts, forms or comments. A host's pages are never gathered:
-only the few pages it is learned from are, and one short path per host is
+only the few pages it is learned from are, and one short path per template is
 joined back to the pages.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import saved, slices
 from tarmac.llm.html_tree import BLOCKS, Node, parse, texts
 
-# Pages from which a host's wrapper is learned, those with the smallest hash of their id.
-PAGES_PER_HOST = 4
+# Pages from which a template's wrapper is learned, those with the smallest hash of their id.
+PAGES_PER_TEMPLATE = 4
 
 
 class Slot:
@@ -77,7 +78,7 @@ def match(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
 
 
 def learn_wrapper(pages: list[str]) -> str:
-    """The path of the article slot in a host's pages, such as ``html/body/article``; empty if they have no text."""
+    """The path of the article slot in pages of one template, such as ``html/body/article``; empty if they have no text."""
     trees = [Slot(parse(page)) for page in pages]
     varying: Counter = Counter()
     for a, b in combinations(trees, 2):
@@ -102,6 +103,28 @@ CONTAINERS = frozenset("body article main section div td".split())
 NAMED = frozenset(("article", "main"))
 
 
+def template(page: str) -> str:
+    """A digest of how containers lie in each other and which hold text of their own; repeats and order don't count."""
+    nodes = [parse(page)]
+    for node in nodes:
+        if node.tag not in NAMED:
+            nodes.extend(child for child in node.children if isinstance(child, Node) and not child.beside)
+    shapes: dict[int, set[str]] = {}
+    for node in reversed(nodes):
+        inner: set[str] = set()
+        for child in node.children if node.tag not in NAMED else ():
+            if isinstance(child, Node):
+                inner |= shapes.get(id(child), set())
+            elif child.strip():
+                inner.add("text")
+        shapes[id(node)] = {_digest(node.tag, inner)} if node.tag in CONTAINERS else inner
+    return _digest("", shapes[id(nodes[0])])
+
+
+def _digest(tag: str, inner: set[str]) -> str:
+    return hashlib.blake2b(" ".join([tag, *sorted(inner)]).encode(), digest_size=8).hexdigest()
+
+
 def extract(page: str, wrapper: str) -> str:
     """The page's main text: the blocks of its article slots, a blank line between them."""
     root = parse(page)
@@ -127,9 +150,17 @@ def _articles(root: Node) -> list[Node]:
     return found
 
 
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "html"):
+        found = [template(page or "") for page in part.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.string())], [*part.schema.names, "template"])
+
+
 def _learn(group: pa.Table) -> pa.Table:
-    rows = sorted(zip(group["page_id"].to_pylist(), group["html"].to_pylist()), key=lambda row: (row[0] is None, row))
-    return pa.table({"host": group["host"][:1], "wrapper": [learn_wrapper([page for _, page in rows[:PAGES_PER_HOST]])]})
+    own = group["template"][0].as_py()
+    # Rows that repeat an id may have another template.
+    pages = [page for _, page in sorted(zip(group["page_id"].to_pylist(), group["html"].to_pylist())) if page is not None and template(page) == own]
+    return pa.table({"host": group["host"][:1], "template": group["template"][:1], "wrapper": [learn_wrapper(pages[:PAGES_PER_TEMPLATE])]})
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,16 +174,17 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     ``text`` is empty for a null or empty page and for one without article
     text; ``n_chars`` counts its code points. Pages without a host in their
-    url share one wrapper. Other columns are ignored; repeated rows each get a row.
+    url count as one host's. Other columns are ignored; repeated rows each get a row.
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     pages = pages.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit("")))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    chosen = (pages.where("html is not null and page_id is not null").select("host", "page_id")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PAGES_PER_HOST).select("host", "page_id").distinct())
-    samples = pages.join(chosen, ["host", "page_id"]).select("host", "page_id", "html")
-    wrappers = saved(samples.groupBy("host").applyInArrow(_learn, "host string, wrapper string"), "wrappers")
-    found = pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(_extract, "page_id long, url string, text string")
+    marked = pages.mapInArrow(_mark, "page_id long, url string, html string, host string, template string")
+    order = Window.partitionBy("host", "template").orderBy(F.xxhash64("page_id"), "page_id")
+    chosen = (marked.where("html is not null and page_id is not null").select("host", "template", "page_id")
+              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= PAGES_PER_TEMPLATE).select("host", "template", "page_id").distinct())
+    samples = pages.join(chosen, ["host", "page_id"]).select("host", "template", "page_id", "html")
+    wrappers = saved(samples.groupBy("host", "template").applyInArrow(_learn, "host string, template string, wrapper string"), "wrappers")
+    found = marked.join(wrappers, ["host", "template"], "left").select("page_id", "url", "html", "wrapper").mapInArrow(_extract, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 

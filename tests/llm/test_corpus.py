@@ -263,3 +263,13 @@ def test_title_and_lead_outside_the_inner_container_stay(tag):
     wrapper = main_text.learn_wrapper([page.format(i, prose(i, 40)) for i in range(4)])
     assert wrapper == f"html/body/{tag}"
     assert main_text.extract(page.format(7, "text"), wrapper) == "Title 7\n\nLead 7\n\nBody text"
+
+
+def test_each_template_of_a_host_has_its_own_wrapper(spark):
+    menu = "<html><body><div><h4>Menu of the site</h4></div>"
+    made = [(i, f"{menu}<div><section><p>{prose(i, 40)}</p></section></div></body></html>") for i in range(40)]
+    made += [(100 + i, f"<html><body><div><p>Story {i}</p><p>{prose(i, 40)}</p><section><p>Box {i}</p></section></div></body></html>") for i in range(3)]
+    pages = spark.createDataFrame([(i, "https://a.example.com/x", page) for i, page in made], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.main_texts(pages).collect()}
+    assert all(found[i] == prose(i, 40) for i in range(40))
+    assert all(found[100 + i] == f"Story {i}\n\n{prose(i, 40)}\n\nBox {i}" for i in range(3))
