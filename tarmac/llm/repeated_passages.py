@@ -9,9 +9,12 @@ whose anchor occurs in one document only are never moved.
 1. Documents are packed into slices of about a megabyte, compressed, in a
    scratch table. All later steps exchange positions within slices.
 2. Each slice sends its anchors' hashes to ranges of hashes; each range tells
-   the slices which of them occur elsewhere, one bit an anchor.
+   the slices which of them occur elsewhere, one bit an anchor, and which are
+   frequent.
 3. Slices send the stretches around shared anchors, equal ones once, to
-   content buckets. A bucket sorts all contexts of ``LENGTH`` bytes; the bytes
+   content buckets. Around a frequent anchor each context of ``LENGTH`` bytes
+   goes to a bucket by its own content, so that a common phrase with different
+   text around it does not fill one bucket. A bucket sorts all contexts of ``LENGTH`` bytes; the bytes
    before them form the transform, kept as runs with a sample at each run's
    first row. A context whose first sample comes from a smaller document is a
    match of at least ``LENGTH`` bytes.
@@ -31,16 +34,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import documents, mix, saved, slices, text_bytes
+from tarmac.llm.common import documents, mix, saved, slices, span_hashes, text_bytes
 
 LENGTH, ANCHOR = 50, 16
 # Text of a slice, and expected anchors of a hash range or content bucket.
 SLICE_TEXT = 1 << 20
 GROUP_ANCHORS = 300_000
+# Stretches from which on an anchor is too frequent for one bucket.
+FREQUENT = 20_000
 
 _SLICE = "slice_id long, doc_ids array<long>, sizes array<long>, texts binary"
-_ANCHORS = "part int, slice_id long, hashes binary"
-_SHARED = "slice_id long, part int, shared binary"
+_ANCHORS = "part int, slice_id long, hashes binary, counts binary"
+_SHARED = "slice_id long, part int, shared binary, frequent binary"
 _STRETCHES = "part int, slice_id long, texts binary, sizes binary, doc_ids binary, starts binary, again_starts binary, again_ends binary"
 _MATCHES = "slice_id long, starts binary, ends binary"
 
@@ -118,19 +123,23 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 def _send_anchors(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _each(batches):
-        hashes = np.unique(anchors(*_open(row)[:2])[0])
+        hashes, counts = np.unique(anchors(*_open(row)[:2])[0], return_counts=True)
         cuts = np.searchsorted(_part(hashes, parts), np.arange(parts + 1))
         used = np.flatnonzero(np.diff(cuts))
-        short = _short(hashes)
-        yield _rows(_ANCHORS, part=used, slice_id=np.full(len(used), row["slice_id"]), hashes=[short[cuts[p]:cuts[p + 1]].tobytes() for p in used])
+        short, counts = _short(hashes), np.minimum(counts, 0xFFFF).astype(np.uint16)
+        yield _rows(_ANCHORS, part=used, slice_id=np.full(len(used), row["slice_id"]), hashes=[short[cuts[p]:cuts[p + 1]].tobytes() for p in used],
+                    counts=[counts[cuts[p]:cuts[p + 1]].tobytes() for p in used])
 
 
-def _find_shared(group: pa.Table) -> pa.Table:
-    """For each slice of a hash range, one bit an anchor: whether another slice has it too."""
+def _find_shared(frequent: int, group: pa.Table) -> pa.Table:
+    """For each slice of a hash range, two bits an anchor: whether another slice has it too, and whether it is frequent."""
     lists = [np.frombuffer(x, np.uint32) for x in group["hashes"].to_pylist()]
-    _, place, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    shared = np.split(counts[place] > 1, np.cumsum([len(x) for x in lists])[:-1])
-    return pa.Table.from_batches([_rows(_SHARED, slice_id=group["slice_id"].to_pylist(), part=group["part"].to_pylist(), shared=[np.packbits(x).tobytes() for x in shared])])
+    _, place, slices_with = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+    total = np.bincount(place, np.concatenate([np.frombuffer(x, np.uint16) for x in group["counts"].to_pylist()]))
+    cuts = np.cumsum([len(x) for x in lists])[:-1]
+    bits = lambda found: [np.packbits(x).tobytes() for x in np.split(found[place], cuts)]
+    return pa.Table.from_batches([_rows(_SHARED, slice_id=group["slice_id"].to_pylist(), part=group["part"].to_pylist(),
+                                        shared=bits(slices_with > 1), frequent=bits(total >= frequent))])
 
 
 def _send_stretches(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,21 +150,28 @@ def _send_stretches(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         distinct, place = np.unique(hashes, return_inverse=True)
         part = _part(distinct, parts)
         cuts = np.searchsorted(part, np.arange(parts + 1))
-        shared = np.zeros(len(distinct), dtype=bool)
+        shared, frequent = np.zeros((2, len(distinct)), dtype=bool)
         for found in row["found"] or ():
             a, b = cuts[found["part"]], cuts[found["part"] + 1]
             shared[a:b] = np.unpackbits(np.frombuffer(found["shared"], np.uint8), count=b - a)
+            frequent[a:b] = np.unpackbits(np.frombuffer(found["frequent"], np.uint8), count=b - a)
         first = np.full(len(distinct), len(offsets))
         np.minimum.at(first, place, doc)
         last = np.zeros(len(distinct), dtype=np.int64)
         np.maximum.at(last, place, doc)
         keep = np.flatnonzero((shared | (first < last))[place])
-        keep = keep[np.argsort(part[place[keep]], kind="stable")]
-        raw, bounds = data.tobytes(), np.searchsorted(part[place[keep]], np.arange(parts + 1))
+        split, keep = keep[frequent[place[keep]]], keep[~frequent[place[keep]]]
+        count = (ends - starts)[split] - LENGTH + 1
+        single = np.repeat(starts[split] - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
+        part = np.append(part[place[keep]], _part(span_hashes(data, single, single + LENGTH), parts))
+        doc = np.append(doc[keep], np.repeat(doc[split], count))
+        starts, ends = np.append(starts[keep], single), np.append(ends[keep], single + LENGTH)
+        order = np.argsort(part, kind="stable")
+        raw, bounds = data.tobytes(), np.searchsorted(part[order], np.arange(parts + 1))
         for p in np.flatnonzero(np.diff(bounds)):
             seen: dict[bytes, int] = {}
             own, again = [], []
-            for i in keep[bounds[p]:bounds[p + 1]].tolist():
+            for i in order[bounds[p]:bounds[p + 1]].tolist():
                 owner = seen.setdefault(raw[starts[i]:ends[i]], i)
                 (again if doc_ids[doc[i]] > doc_ids[doc[owner]] else own).append(i)
             yield _rows(_STRETCHES, part=[p], slice_id=[row["slice_id"]], texts=[b"".join(raw[starts[i]:ends[i]] for i in own)], sizes=[(ends - starts)[own].tobytes()],
@@ -253,7 +269,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary"
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Cut every byte that lies in a ``LENGTH``-byte string which also starts in a document with a smaller id.
 
     ``docs`` has ``doc_id`` (long) and ``text``, taken as UTF-8; other columns
@@ -261,15 +277,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the text's bytes, how many were cut, in how many runs, and the bytes left.
     Strings are judged on the input, not on what is left. A null text is
     empty. Rows without an id are left out; rows that repeat an id do not
-    count as smaller than one another.
+    count as smaller than one another. ``frequent`` only changes how the work
+    is dealt out.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     packed = saved(docs.mapInArrow(_pack, _SLICE), "slices")
     size = packed.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
     parts = 1 + int(size * 2 / (LENGTH - ANCHOR + 2) / GROUP_ANCHORS)
-    shared = packed.mapInArrow(partial(_send_anchors, parts), _ANCHORS).groupBy("part").applyInArrow(_find_shared, _SHARED)
+
+    def find_shared(group: pa.Table) -> pa.Table:
+        return _find_shared(frequent, group)
+
+    shared = packed.mapInArrow(partial(_send_anchors, parts), _ANCHORS).groupBy("part").applyInArrow(find_shared, _SHARED)
     found = lambda rows, *names: rows.groupBy("slice_id").agg(F.collect_list(F.struct(*names)).alias("found"))
-    stretches = packed.join(found(shared, "part", "shared"), "slice_id", "left").mapInArrow(partial(_send_stretches, parts), _STRETCHES)
+    stretches = packed.join(found(shared, "part", "shared", "frequent"), "slice_id", "left").mapInArrow(partial(_send_stretches, parts), _STRETCHES)
     matches = stretches.groupBy("part").applyInArrow(_match, _MATCHES)
     return packed.join(found(matches, "starts", "ends"), "slice_id", "left").mapInArrow(_cut, _KEPT)
 

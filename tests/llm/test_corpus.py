@@ -12,6 +12,8 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -105,7 +107,8 @@ def test_exact_duplicates_keep_the_largest_id(docs, empty):
     assert exact_duplicates.exact_duplicates(empty).count() == 0
 
 
-def test_repeated_passages_match_a_scan_of_all_strings(docs, empty):
+@pytest.mark.parametrize("frequent", [1, 3, repeated_passages.FREQUENT])
+def test_repeated_passages_match_a_scan_of_all_strings(docs, empty, frequent):
     seen: dict[bytes, int] = {}
     texts = sorted((i, (text or "").encode()) for i, text in with_id())
     for i, text in texts:
@@ -118,11 +121,26 @@ def test_repeated_passages_match_a_scan_of_all_strings(docs, empty):
             if seen[text[at:at + 50]] < i:
                 gone[at:at + 50] = True
         want.append((i, len(text), int(gone.sum()), bytes(b for b, g in zip(text, gone) if not g)))
-    found = repeated_passages.remove_repeats(docs).collect()
+    found = repeated_passages.remove_repeats(docs, frequent).collect()
     assert sorted((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept_text)) for r in found) == sorted(want)
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_a_common_phrase_spreads_over_buckets():
+    """The phrase is in every text, with different text around it, and is too short to be cut."""
+    made = [hashlib.sha256(b"%d" % i).hexdigest()[:45] + "a phrase of forty-five bytes in every text .." + hashlib.sha256(b"-%d" % i).hexdigest()[:45] for i in range(2000)]
+    module, parts = repeated_passages, 16
+    packed = [row for k in (0, 1000) for row in module._pack([pa.RecordBatch.from_pydict({"doc_id": list(range(k, k + 1000)), "text": made[k:k + 1000]})])]
+    sent = pa.Table.from_batches(list(module._send_anchors(parts, packed)))
+    shared = [row for p in range(parts) for row in module._find_shared(500, sent.filter(pc.equal(sent["part"], p))).to_pylist()]
+    rows = [row | {"found": [x for x in shared if x["slice_id"] == row["slice_id"]]} for batch in packed for row in batch.to_pylist()]
+    stretches = module._send_stretches(parts, [pa.RecordBatch.from_pylist([row]) for row in rows])
+    sizes = np.zeros(parts)
+    for row in (row for batch in stretches for row in batch.to_pylist()):
+        sizes[row["part"]] += len(row["texts"])
+    assert 0 < sizes.max() < 0.2 * sizes.sum()
+
+
 def test_token_files_round_trip(docs, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     start, want = 0, []
