@@ -1,7 +1,7 @@
 """Passages that repeat across documents, removed to the byte.
 
-A run-length Burrows-Wheeler index finds them. One index of a whole corpus
-would need one machine, so equal passages are first brought together by their
+Sorting all strings of ``LENGTH`` bytes finds them. One sorted list of a whole
+corpus would need one machine, so equal passages are first brought together by their
 content: every stretch of ``LENGTH`` bytes has an anchor, the smallest hash of
 its ``ANCHOR``-byte strings, and equal stretches have equal anchors. Stretches
 whose anchor occurs in one document only are never moved.
@@ -14,10 +14,9 @@ whose anchor occurs in one document only are never moved.
 3. Slices send the stretches around shared anchors, equal ones once, to
    content buckets. Around a frequent anchor each context of ``LENGTH`` bytes
    goes to a bucket by its own content, so that a common phrase with different
-   text around it does not fill one bucket. A bucket sorts all contexts of ``LENGTH`` bytes; the bytes
-   before them form the transform, kept as runs with a sample at each run's
-   first row. A context whose first sample comes from a smaller document is a
-   match of at least ``LENGTH`` bytes.
+   text around it does not fill one bucket. A bucket sorts all
+   contexts, equal ones in document order; one whose first equal comes from a
+   smaller document is a match.
 4. Matches go back to their slices, where covered bytes are cut out.
 """
 
@@ -25,7 +24,6 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -179,39 +177,16 @@ def _send_stretches(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                         again_starts=[starts[again].tobytes()], again_ends=[ends[again].tobytes()])
 
 
-@dataclass(frozen=True)
-class RunIndex:
-    """A Burrows-Wheeler transform of bounded contexts as runs.
-
-    Rows are the contexts of ``LENGTH`` bytes in sorted order, equal ones in
-    document order. A run is a stretch of rows with equal context and equal
-    byte before it; ``samples`` has the document of each run's first row.
-    """
-
-    rows: np.ndarray      # row order: number of the context in the text
-    runs: np.ndarray      # first row of each run
-    bytes: np.ndarray     # byte before the contexts of each run
-    samples: np.ndarray   # document of each run's first row
-    heads: np.ndarray     # for each run, the first run with the same context
-
-    @classmethod
-    def build(cls, data: np.ndarray, at: np.ndarray, doc_ids: np.ndarray) -> RunIndex:
-        """Index the contexts that start at ``at``; ``doc_ids`` (ascending) has the document of each."""
-        contexts = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
-        keys = np.ascontiguousarray(contexts).view(f"S{LENGTH}").ravel()
-        rows = np.argsort(keys, kind="stable")
-        keys, before = keys[rows], data[at[rows] - 1]
-        new_context = np.append(True, keys[1:] != keys[:-1])
-        runs = np.flatnonzero(new_context | np.append(True, before[1:] != before[:-1]))
-        heads = np.maximum.accumulate(np.where(new_context[runs], np.arange(len(runs)), 0))
-        return cls(rows, runs, before[runs], doc_ids[rows[runs]], heads)
-
-    def matches(self, doc_ids: np.ndarray) -> np.ndarray:
-        """For each context, whether a smaller document has it too."""
-        first = np.repeat(self.samples[self.heads], np.diff(np.append(self.runs, len(self.rows))))
-        found = np.zeros(len(self.rows), dtype=bool)
-        found[self.rows] = first < doc_ids[self.rows]
-        return found
+def _in_smaller(data: np.ndarray, at: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For each context that starts at ``at``, whether a smaller document has it too; ``doc_ids`` (ascending) has the document of each."""
+    contexts = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
+    keys = np.ascontiguousarray(contexts).view(f"S{LENGTH}").ravel()
+    rows = np.argsort(keys, kind="stable")
+    keys = keys[rows]
+    first = np.maximum.accumulate(np.where(np.append(True, keys[1:] != keys[:-1]), np.arange(len(rows)), 0))
+    found = np.zeros(len(rows), dtype=bool)
+    found[rows] = doc_ids[rows[first]] < doc_ids[rows]
+    return found
 
 
 def _match(group: pa.Table) -> pa.Table:
@@ -236,7 +211,7 @@ def _match(group: pa.Table) -> pa.Table:
     count = sizes[own] - LENGTH + 1
     inner = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
     context_docs = np.repeat(doc_ids[own], count)
-    found = RunIndex.build(data, np.repeat(begins, count) + inner, context_docs).matches(context_docs)
+    found = _in_smaller(data, np.repeat(begins, count) + inner, context_docs)
     matched, slice_of = (np.repeat(starts[own], count) + inner)[found], np.repeat(owner[own], count)[found]
     firsts = np.flatnonzero(np.append(True, (matched[1:] != matched[:-1] + 1) | (slice_of[1:] != slice_of[:-1])))[:len(matched)]
     lasts = np.append(firsts[1:], len(matched))[:len(firsts)] - 1
