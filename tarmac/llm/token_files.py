@@ -21,28 +21,21 @@ each control byte in a table and gathers all bytes at once.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
-from functools import cache, partial
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tarmac.llm.common import documents, slices
+from tarmac.llm.text_encoder import ENCODED_BYTES, encoder, tokenizer_definition
 from tarmac.sizing import scratch_path
 
 # Tokens of one block, unless a single document has more.
 BLOCK_TOKENS = 1 << 20
-# Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
-# New words that are encoded as one text.
-JOINED_WORDS = 1000
 END_ID = 0
 BLOCKS = "block long, ranks binary, control binary, data binary, doc_ids array<long>, lengths array<long>"
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
@@ -73,89 +66,9 @@ def decode(ranks: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
     return np.frombuffer(ranks, "<u4")[places.view("<u4").ravel()]
 
 
-class WordEncoder:
-    """Encodes whole texts, remembering the ids of words it has seen.
-
-    The tokenizer never joins a space that a non-space character follows to
-    what stands before it. A text is therefore cut at those spaces, each
-    distinct piece is encoded once, and the ids are put together. Texts with
-    other runs of white space or with a special token are encoded whole.
-    """
-
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.spaced = np.zeros(1 + max(self.tokenizer.get_vocab().values()), dtype=bool)
-        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-        self.known: dict[str, int] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known.clear()
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.array([len(ids) for ids in found], dtype=np.int64)
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
-
-    def _learn(self, words: list[str]) -> np.ndarray:
-        """The number under which each word, with a space before it, is known; new ones are encoded.
-
-        Only the first token of each word begins with a space, so many words
-        are encoded as one text and told apart by that.
-        """
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self._forget()
-            new = words
-        ids, _ = self._encode([" " + " ".join(new[i:i + JOINED_WORDS]) for i in range(0, len(new), JOINED_WORDS)])
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.starts = np.concatenate([self.starts[:-1], len(self.ids) + np.flatnonzero(self.spaced[ids]), [len(self.ids) + len(ids)]])
-        self.ids = np.concatenate([self.ids, ids])
-        return np.array([self.known[w] for w in words], dtype=np.int64)
-
-    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        """The token ids of each text."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        parts = pc.split_pattern(texts, " ")
-        bounds = parts.offsets.to_numpy() - parts.offsets[0].as_py()
-        words = parts.flatten().dictionary_encode()
-        places, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
-        first = pc.utf8_slice_codeunits(words.dictionary, 0, 1)
-        odd = pc.or_(pc.utf8_is_space(first), pc.equal(first, "")).to_numpy(zero_copy_only=False)
-        whole = np.maximum.reduceat(odd[places], bounds[:-1])
-        for token in self.special:
-            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-        numbers = np.zeros(len(distinct), dtype=np.int64)
-        numbers[~odd] = self._learn(words.dictionary.filter(pa.array(~odd)).to_pylist() if odd.any() else distinct)
-        # A text's first word has no space before it.
-        heads, head_sizes = self._encode([distinct[i] for i in places[bounds[:-1]]])
-        each = numbers[places]
-        lengths = np.diff(self.starts)[each] if len(self.known) else np.zeros(len(each), np.int64)
-        lengths[bounds[:-1]] = 0
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[each] - ends + lengths, lengths) + np.arange(ends[-1])]
-        cuts = np.append(0, ends)[bounds]
-        found = [np.append(head, ids[a:b]) for head, a, b in zip(np.split(heads, np.cumsum(head_sizes)[:-1]), cuts[:-1], cuts[1:])]
-        direct = np.flatnonzero(whole)
-        if len(direct):
-            ids, lengths = self._encode([texts[i].as_py() for i in direct])
-            for i, own in zip(direct, np.split(ids, np.cumsum(lengths)[:-1])):
-                found[i] = own
-        return found
-
-
-@cache
-def _encoder(definition: str) -> WordEncoder:
-    """One encoder for all tasks that a Python worker runs."""
-    return WordEncoder(definition)
-
-
 def _blocks(definition, block_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of one task's documents, which come in ascending id order."""
-    encoder = _encoder(definition.value)
+    encode_texts = encoder(definition.value)
     doc_ids, found, size, number = [], [], 0, 0
 
     def block() -> pa.RecordBatch:
@@ -165,8 +78,9 @@ def _blocks(definition, block_tokens: int, batches: Iterator[pa.RecordBatch]) ->
             ("block", pa.int64()), ("ranks", pa.binary()), ("control", pa.binary()), ("data", pa.binary()),
             ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64()))]))
 
-    for part in slices(batches, "text"):
-        for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder(part.column("text"))):
+    for part in slices(batches, "text", limit=ENCODED_BYTES):
+        all_ids, starts = encode_texts(part.column("text"))
+        for doc_id, ids in zip(part.column("doc_id").to_pylist(), np.split(all_ids, starts[1:-1])):
             if size and size + len(ids) >= block_tokens:
                 yield block()
                 doc_ids, found, size, number = [], [], 0, number + 1
@@ -187,8 +101,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str | None = None,
     ``byte_bpe_50k.json`` in the folder named by ``TOKENIZER_DIR``.
     A block has at most ``block_tokens`` tokens, unless a single document has more.
     """
-    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    definition = tokenizer_definition(docs.sparkSession, tokenizer_file)
     ordered = (docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     ordered.mapInArrow(partial(_blocks, definition, block_tokens), BLOCKS).withColumn("part", F.spark_partition_id()).write.parquet(path)
