@@ -18,7 +18,7 @@ from tarmac.functions.numbers import lenient_int
 from tarmac.operators import cleaning, corrections
 from tarmac.operators.encoding import count_categories, index_column, l1_normalize_array, one_hot_rows
 from tarmac.operators.selection import slot_variances, top_k
-from tarmac.plans import experiments, modeling, reports
+from tarmac.plans import experiments, history, modeling, reports
 from tarmac.plans.features import fit_selection
 from tarmac.plans.prepare import assembled_rows, model_table_columns, prepare_flights, typed_flights, usable_rows
 from tarmac.roles import CATEGORICAL_FEATURES, LABEL, ONTIME_COLUMNS, RAW_NUMERIC_COLUMNS
@@ -151,6 +151,11 @@ def unknown_code_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.unknown_codes(t.ontime(), t.airports(), t.carriers())
 
 
+def recent_delay_features(spark: SparkSession, root: str) -> DataFrame:
+    """How late each flight's origin and carrier ran over the 28 days before."""
+    return history.recent_delay_features(_tables(spark, root).ontime())
+
+
 def delay_by_departure_hour(spark: SparkSession, root: str) -> DataFrame:
     """Arrival delay statistics per scheduled departure hour."""
     return reports.delay_by_departure_hour(_tables(spark, root).ontime())

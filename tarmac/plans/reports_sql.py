@@ -75,3 +75,17 @@ FROM (SELECT CAST(trunc({int_rule('CRSDepTime')} / 100) AS INTEGER) AS hour, {_A
       FROM ontime WHERE {_KEPT})
 WHERE hour IS NOT NULL AND d IS NOT NULL GROUP BY hour
 """
+
+RECENT_DELAY_FEATURES_SQL = f"""
+WITH f AS (
+  SELECT row_id, {_ARR} AS delay, upper(trim(Origin)) AS origin, upper(trim(UniqueCarrier)) AS carrier,
+         try_cast(format('{{:04d}}-{{:02d}}-{{:02d}}', {int_rule('Year')}, {int_rule('Month')}, {int_rule('DayofMonth')}) AS DATE) AS day
+  FROM ontime WHERE {_KEPT}),
+o AS (SELECT a.origin, a.day, count(*) AS n, avg(b.delay) AS mean FROM (SELECT DISTINCT origin, day FROM f) a
+      JOIN f b ON a.origin = b.origin AND b.day BETWEEN a.day - 28 AND a.day - 1 WHERE b.delay IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT a.carrier, a.day, count(*) AS n, avg(b.delay) AS mean FROM (SELECT DISTINCT carrier, day FROM f) a
+      JOIN f b ON a.carrier = b.carrier AND b.day BETWEEN a.day - 28 AND a.day - 1 WHERE b.delay IS NOT NULL GROUP BY 1, 2)
+SELECT row_id, coalesce(o.n, 0) AS origin_flights, o.mean AS origin_avg_delay,
+       coalesce(c.n, 0) AS carrier_flights, c.mean AS carrier_avg_delay
+FROM f LEFT JOIN o USING (origin, day) LEFT JOIN c ON c.carrier = f.carrier AND c.day = f.day
+"""

@@ -46,6 +46,7 @@ CASES = [
     (jobs.mean_baseline, P.MEAN_BASELINE_SQL),
     (jobs.dep_delay_baseline, P.DEP_DELAY_BASELINE_SQL),
     (jobs.delay_by_departure_hour, R.DELAY_BY_DEPARTURE_HOUR_SQL),
+    (jobs.recent_delay_features, R.RECENT_DELAY_FEATURES_SQL),
     (jobs.label_correlations, P.LABEL_CORRELATIONS_SQL),
     (jobs.unseen_category_report, M.UNSEEN_CATEGORIES_SQL),
     (jobs.vocabulary_drift, M.VOCABULARY_DRIFT_SQL),
