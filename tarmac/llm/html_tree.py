@@ -21,6 +21,9 @@ ASIDE_WORDS = frozenset(
     "sidebar aside widget related notice cookie cookies consent newsletter subscribe signup share social comment comments respond replies "
     "complementary contentinfo search popup modal".split())
 
+# A class such as "no-sidebar" or "has-comments" tells what stands elsewhere on the page, not what the element is.
+ELSEWHERE = frozenset("no not has with without".split())
+
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)""", re.S)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -59,7 +62,7 @@ def parse(page: str) -> Node:
             _close(open_, {"p"}, _SCOPES)
         if tag in _CLOSED_BY:
             _close(open_, _CLOSED_BY[tag], _SCOPES - {"td", "th", "tr"} if tag == "tr" else _SCOPES - _CLOSED_BY[tag])
-        marks = {w for m in _MARKS.findall(rest) for w in re.split(r"[\s_-]+", "".join(m).lower())} if "=" in rest else ()
+        marks = _marks(rest) if "=" in rest else ()
         node = Node(tag, tag in ASIDE_TAGS or tag not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(marks))
         open_[-1].children.append(node)
         if tag in RAW:
@@ -71,6 +74,12 @@ def parse(page: str) -> Node:
     return root
 
 
+def _marks(attributes: str) -> set[str]:
+    """The words of an element's class, id and role that say what it is."""
+    names = [re.split("[_-]+", name) for found in _MARKS.findall(attributes) for name in "".join(found).lower().split()]
+    return {word for words in names if words[0] not in ELSEWHERE for word in words}
+
+
 def _close(open_: list[Node], tags: set[str], stops) -> None:
     """Close the innermost open element of ``tags``, unless an element of ``stops`` is nearer."""
     for k in range(len(open_) - 1, 0, -1):

@@ -63,18 +63,40 @@ class Slot:
             todo += slot.children
 
 
-def match(a: Slot, b: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
-    """Simple tree matching: the most node pairs that keep parents and order, and these pairs."""
-    if a.tag != b.tag:
-        return 0, []
-    best = [[(0, [])] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
-    for i, x in enumerate(a.children, 1):
-        for j, y in enumerate(b.children, 1):
-            size, pairs = match(x, y)
-            before = best[i - 1][j - 1]
-            best[i][j] = max((before[0] + size, [*before[1], pairs]), best[i - 1][j], best[i][j - 1], key=lambda found: found[0])
-    size, parts = best[-1][-1]
-    return size + 1, [(a, b), *(pair for part in parts for pair in part)]
+def match(a: Slot, b: Slot) -> list[tuple[Slot, Slot]]:
+    """Simple tree matching: the most node pairs that keep parents and order.
+
+    Sizes are worked out from the deepest nodes up, so that nesting may be of any depth.
+    """
+    todo = [(a, b)] if a.tag == b.tag else []
+    for x, y in todo:
+        todo.extend((c, d) for c in x.children for d in y.children if c.tag == d.tag)
+    sizes: dict[tuple[int, int], int] = {}
+    for x, y in reversed(todo):
+        sizes[id(x), id(y)] = 1 + _best(x, y, sizes)[-1][-1]
+    pairs = todo[:1]
+    for x, y in pairs:
+        best, i, j = _best(x, y, sizes), len(x.children), len(y.children)
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((x.children[i], y.children[j]))
+    return pairs
+
+
+def _best(x: Slot, y: Slot, sizes: dict[tuple[int, int], int]) -> list[list[int]]:
+    """The most pairs below the first ``i`` children of one node and the first ``j`` of the other."""
+    best = [[0] * (len(y.children) + 1)]
+    for c in x.children:
+        row = [0]
+        for j, d in enumerate(y.children):
+            row.append(max(best[-1][j] + sizes.get((id(c), id(d)), 0), best[-1][j + 1], row[-1]))
+        best.append(row)
+    return best
 
 
 def learn_wrapper(pages: list[str]) -> str:
@@ -82,7 +104,7 @@ def learn_wrapper(pages: list[str]) -> str:
     trees = [Slot(parse(page)) for page in pages]
     varying: Counter = Counter()
     for a, b in combinations(trees, 2):
-        pairs = match(a, b)[1]
+        pairs = match(a, b)
         same = {id(slot) for pair in pairs if pair[0].text == pair[1].text for slot in pair}
         for slot in (*a.walk(), *b.walk()):
             if id(slot) not in same:

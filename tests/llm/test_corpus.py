@@ -291,3 +291,16 @@ def test_each_template_of_a_host_has_its_own_wrapper(spark):
     found = {r.page_id: r.text for r in main_text.main_texts(pages).collect()}
     assert all(found[i] == prose(i, 40) for i in range(40))
     assert all(found[100 + i] == f"Story {i}\n\n{prose(i, 40)}\n\nBox {i}" for i in range(3))
+
+
+@pytest.mark.parametrize("name", ["content no-sidebar", "post has-comments", "entry with-ads"])
+def test_names_of_other_parts_leave_the_article_in_place(name):
+    page = '<html><body><div class="{}"><p>{}</p><div class="comments"><p>Reader</p></div></div></body></html>'
+    wrapper = main_text.learn_wrapper([page.format(name, prose(i, 30)) for i in range(3)])
+    assert main_text.extract(page.format(name, "the text"), wrapper) == "the text"
+
+
+def test_deeply_nested_pages_have_a_wrapper():
+    page = "<html><body>" + "<div>" * 3000 + "<p>{}</p>" + "</div>" * 3000 + "</body></html>"
+    wrapper = main_text.learn_wrapper([page.format(prose(i, 30)) for i in range(2)])
+    assert main_text.extract(page.format("the text"), wrapper) == "the text"
