@@ -2,10 +2,9 @@
 
 Spark SQL has no F distribution, so the p-values of the feature slots are
 computed with NumPy over the small per-slot score table (one row per slot).
-The CDF is the regularised incomplete beta function evaluated by a
-continued fraction (modified Lentz), and the p-value is ``1 - cdf`` in
-double precision. That subtraction matters: very strong features all get a
-p-value of exactly 0 and then tie, which the selection breaks by slot order.
+The p-value is ``1 - cdf`` in double precision. That subtraction matters: very
+strong features all get a p-value of exactly 0 and then tie, which the
+selection breaks by slot order.
 """
 
 from __future__ import annotations
@@ -14,75 +13,52 @@ import math
 
 import numpy as np
 
-_EPSILON = 1e-14
-_TINY = 1e-50
-_MAX_ITERATIONS = 10_000_000
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
-def _log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    lg = np.vectorize(math.lgamma, otypes=[float])
-    return lg(a) + lg(b) - lg(a + b)
+def _log_gamma_ratio(small: np.ndarray, large: np.ndarray) -> np.ndarray:
+    """``log(gamma(small + large) / gamma(large))``; large values take Stirling's series, where the difference keeps its digits."""
+    def rest(z: np.ndarray) -> np.ndarray:
+        return 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
 
+    both = small + large
+    series = (large - 0.5) * np.log1p(small / large) + small * (np.log(both) - 1) + rest(both) - rest(large)
+    return np.where(large > 100, series, _log_gamma(both) - _log_gamma(large))
 
-def _beta_fraction(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Continued fraction of the incomplete beta function, all entries at once."""
-    h_prev = np.ones_like(x)
-    d_prev = np.zeros_like(x)
-    c_prev = h_prev.copy()
-    h = h_prev.copy()
-    active = np.ones(x.shape, dtype=bool)
-    n = 1
-    while active.any() and n < _MAX_ITERATIONS:
-        if n % 2 == 0:
-            m = n / 2.0
-            coef = (m * (b - m) * x) / ((a + 2 * m - 1) * (a + 2 * m))
-        else:
-            m = (n - 1) / 2.0
-            coef = -((a + m) * (a + b + m) * x) / ((a + 2 * m) * (a + 2 * m + 1))
-        d = 1.0 + coef * d_prev
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + coef / c_prev
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = c * d
-        h_new = h_prev * delta
-        h = np.where(active, h_new, h)
-        active &= ~(np.abs(delta - 1.0) < _EPSILON)
-        d_prev, c_prev, h_prev = d, c, h_new
-        n += 1
-    return h
 
+def _fraction(x: np.ndarray, a: np.ndarray, b: np.ndarray, depth: int) -> np.ndarray:
+    """The continued fraction of the incomplete beta function (DLMF 8.17.22), cut at ``depth`` and worked out from its end."""
+    value = np.ones_like(x)
+    for m in range(depth, -1, -1):
+        odd = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        value = 1 + odd / value
+        if m:
+            even = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+            value = 1 + even / value
+    return 1 / value
 
-def regularized_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """I_x(a, b) for arrays of equal shape; NaN where an input is invalid."""
-    x, a, b = (np.asarray(v, dtype=float) for v in (x, a, b))
-    out = np.full(x.shape, np.nan)
-    ok = np.isfinite(x) & (x >= 0) & (x <= 1) & (a > 0) & (b > 0)
-    out[ok & (x == 0)] = 0.0
-    out[ok & (x == 1)] = 1.0
-    inner = ok & (x > 0) & (x < 1)
-    if not inner.any():
-        return out
-    xi, ai, bi = x[inner], a[inner], b[inner]
-    flip = (xi > (ai + 1) / (2 + bi + ai)) & ((1 - xi) <= (bi + 1) / (2 + bi + ai))
-    xs = np.where(flip, 1 - xi, xi)
-    as_ = np.where(flip, bi, ai)
-    bs = np.where(flip, ai, bi)
-    front = np.exp(as_ * np.log(xs) + bs * np.log1p(-xs) - np.log(as_) - _log_beta(as_, bs))
-    value = front / _beta_fraction(xs, as_, bs)
-    out[inner] = np.where(flip, 1.0 - value, value)
-    return out
+
+def incomplete_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The regularised incomplete beta function for ``0 < x < 1`` and positive ``a`` and ``b``."""
+    # The fraction converges fast below this point; above it, the function's mirror image is used.
+    mirrored = x > (a + 1) / (a + b + 2)
+    small = np.minimum(a, b)
+    scale = np.exp(a * np.log(x) + b * np.log1p(-x) + _log_gamma_ratio(small, np.maximum(a, b)) - _log_gamma(small))
+    x, a, b = np.where(mirrored, 1 - x, x), np.where(mirrored, b, a), np.where(mirrored, a, b)
+    scale = scale / a
+    depth, before, now = 32, np.zeros_like(x), _fraction(x, a, b, 16)
+    while not np.allclose(before, now, rtol=1e-14, atol=0):
+        before, now, depth = now, _fraction(x, a, b, depth), 2 * depth
+    return np.where(mirrored, 1 - scale * now, scale * now)
 
 
 def f_upper_tail_values(f: np.ndarray, d1: np.ndarray, d2: np.ndarray) -> np.ndarray:
     """``1 - CDF(f)`` of F(d1, d2); NaN when f or a degree of freedom is invalid."""
     f, d1, d2 = (np.asarray(v, dtype=float) for v in (f, d1, d2))
-    cdf = np.full(f.shape, np.nan)
-    valid = ~np.isnan(f) & (d1 > 0) & (d2 > 0)
-    cdf[valid & (f <= 0)] = 0.0
-    cdf[valid & np.isposinf(f)] = 1.0
-    mid = valid & (f > 0) & np.isfinite(f)
-    if mid.any():
-        x = d1[mid] * f[mid] / (d2[mid] + d1[mid] * f[mid])
-        cdf[mid] = regularized_beta(x, 0.5 * d1[mid], 0.5 * d2[mid])
-    return 1.0 - cdf
+    tail = np.where(np.isnan(f) | ~(d1 > 0) | ~(d2 > 0), np.nan, np.where(f > 0, 0.0, 1.0))
+    with np.errstate(invalid="ignore", over="ignore"):
+        x = d1 * f / (d2 + d1 * f)
+    inner = (tail == 0) & (x < 1)
+    if inner.any():
+        tail[inner] = 1 - incomplete_beta(x[inner], d1[inner] / 2, d2[inner] / 2)
+    return tail

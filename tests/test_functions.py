@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import epoch_seconds, iso_date, season
+from tarmac.functions.distributions import f_upper_tail_values
 from tarmac.functions.hashing import md5_train_flag, train_bound
 from tarmac.functions.numbers import lenient_int
 from tarmac.operators.encoding import SlotLayout, Vocabulary, l1_normalize, l1_normalize_array
@@ -84,3 +86,13 @@ def test_metrics_undefined_r2(spark):
     empty = spark.createDataFrame([], "prediction double, label double")
     row = holdout_metrics(empty).first()
     assert row.n_rows == 0 and row.rmse is None and row.r2 is None
+
+
+def test_f_upper_tail_has_its_closed_forms():
+    """With two degrees of freedom above or below the line, the tail is a power."""
+    f, d = (v.ravel() for v in np.meshgrid([0.01, 0.5, 1.0, 3.0, 20.0], [1.0, 5.0, 80.0, 1e4, 1e9]))
+    two = np.full_like(f, 2.0)
+    np.testing.assert_allclose(f_upper_tail_values(f, two, d), np.exp(-d / 2 * np.log1p(2 * f / d)), rtol=1e-8, atol=1e-14)
+    np.testing.assert_allclose(f_upper_tail_values(f, d, two), -np.expm1(-d / 2 * np.log1p(2 / (d * f))), rtol=1e-8, atol=1e-14)
+    odd = f_upper_tail_values(np.array([0.0, -1.0, np.inf, np.nan, 1.0]), np.ones(5), np.array([3.0, 3, 3, 3, 0]))
+    np.testing.assert_array_equal(odd, [1, 1, 0, np.nan, np.nan])
