@@ -18,11 +18,12 @@ from tarmac.functions.numbers import lenient_int
 from tarmac.operators import cleaning, corrections
 from tarmac.operators.encoding import count_categories, index_column, l1_normalize_array, one_hot_rows
 from tarmac.operators.selection import slot_variances, top_k
-from tarmac.plans import experiments, history, modeling, reports
+from tarmac.plans import backtest, experiments, history, modeling, penalties, reports, timing
 from tarmac.plans.features import fit_selection
 from tarmac.plans.prepare import assembled_rows, model_table_columns, prepare_flights, typed_flights, usable_rows
+from tarmac.plans.scoring import refresh_model
 from tarmac.roles import CATEGORICAL_FEATURES, LABEL, ONTIME_COLUMNS, RAW_NUMERIC_COLUMNS
-from tarmac.sizing import persisted
+from tarmac.sizing import persisted, scratch_path
 from tarmac.sources import lines as received
 from tarmac.sources.tables import FlightTables
 
@@ -441,6 +442,15 @@ def score_schedules(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
     return modeling.scoring_model(model).score(_tables(spark, root).schedules())
 
 
+def refresh_and_score(spark: SparkSession, root: str, k: int = 14) -> DataFrame:
+    """Merge received files, refit and save the ridge model, and predict all waiting departures.
+
+    The model is saved in a new folder under ``spark.checkpoint.dir``.
+    """
+    model = refresh_model(merge_ontime_corrections(spark, root), scratch_path(spark, "delay-model"), k)
+    return model.score(_tables(spark, root).schedules())
+
+
 def unseen_category_report(spark: SparkSession, root: str) -> DataFrame:
     """Category values of scoring requests that the vocabularies never saw."""
     t = _tables(spark, root)
@@ -470,6 +480,23 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
         return experiments.compare_models(prepared)
 
 
+def ridge_penalty_search(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated error of the ridge model for each number of features and penalty."""
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        return penalties.ridge_penalty_search(prepared)
+
+
+def yearly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """All four regressions fitted on all earlier years and scored on the next."""
+    return backtest.yearly_backtest(_tables(spark, root).ontime())
+
+
+def sweep_timing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Wall time of each of the model comparison's 56 fits, run one after another."""
+    with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:
+        return timing.sweep_timing(prepared)
+
+
 def unnormalized_comparison(spark: SparkSession, root: str) -> DataFrame:
     """The four-model comparison without per-row L1 normalisation."""
     with prepare_flights(_tables(spark, root).ontime(), cache=True) as prepared:

@@ -110,9 +110,13 @@ def _score_table(spark, sums: DataFrame, d1: float, d2: float, f_stat) -> DataFr
     return spark.createDataFrame(out, "slot int, f_value double, p_value double")
 
 
-def rank_slots(scores: DataFrame) -> list[int]:
-    """Slots by ascending p-value, ties to the lower slot, undefined scores last."""
-    ordered = scores.orderBy(F.col("p_value").asc_nulls_last(), F.col("slot").asc())
+def rank_slots(scores: DataFrame, least_p: float = 0.0) -> list[int]:
+    """Slots by ascending p-value, ties to the lower slot, undefined scores last.
+
+    P-values below ``least_p`` count as 0, so that rounding doesn't order them.
+    """
+    p_value = F.when(F.col("p_value") < least_p, 0.0).otherwise(F.col("p_value"))
+    ordered = scores.orderBy(p_value.asc_nulls_last(), F.col("slot").asc())
     return [r.slot for r in ordered.select("slot").collect()]
 
 

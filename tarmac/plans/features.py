@@ -24,16 +24,16 @@ class FeatureSelection:
         return top_k(self.ranking, k)
 
 
-def fit_selection(rows: DataFrame, prepared: PreparedFlights, label: str = "label") -> FeatureSelection:
+def fit_selection(rows: DataFrame, prepared: PreparedFlights, label: str = "label", least_p: float = 0.0) -> FeatureSelection:
     """Score every slot by the ANOVA F-test on ``rows`` and rank the slots.
 
     Slots rank by ascending p-value; equal p-values (strong features often
     all reach exactly 0) go to the lower slot, and undefined scores rank
     last. Because the ranking is fixed once, the selections for growing k
-    are nested.
+    are nested. P-values below ``least_p`` rank as 0.
     """
     scores = anova_f_scores(rows.where(F.col(label).isNotNull()), prepared.layout, label)
-    return FeatureSelection(scores, rank_slots(scores))
+    return FeatureSelection(scores, rank_slots(scores, least_p))
 
 
 def selected_columns(prepared: PreparedFlights, slots: list[int], normalize: bool = True) -> list[Column]:

@@ -23,14 +23,15 @@ from tarmac.sizing import spread
 RAW_CATEGORICALS = ["Origin", "Dest", "UniqueCarrier", "DayofMonth", "DayOfWeek"]
 
 
-def typed_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id") -> DataFrame:
+def typed_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id", year_column: str | None = None) -> DataFrame:
     """Typed columns of flight records, before any fitting.
 
     Numerics and the label are read by the lenient integer rule,
     ``TimeAsEpoch`` is midnight of the flight date in ``zone``, ``Season``
     comes from the month, and categoricals keep their raw text with NULL
     read as ``'NA'``. Works for any frame with the export's text columns
-    (the label may be absent, as for scoring requests).
+    (the label may be absent, as for scoring requests). ``year_column`` names
+    an extra column for the year, which is no feature.
     """
     year, month, day = lenient_int("Year"), lenient_int("Month"), lenient_int("DayofMonth")
     cols = [F.col(key)]
@@ -41,6 +42,8 @@ def typed_flights(raw: DataFrame, zone: str = "UTC", key: str = "row_id") -> Dat
     cols += [category_text(c).alias(c) for c in ["Origin", "Dest", "UniqueCarrier", "DayofMonth"]]
     cols.append(season(month).alias("Season"))
     cols.append(category_text("DayOfWeek").alias("DayOfWeek"))
+    if year_column:
+        cols.append(year.alias(year_column))
     return raw.select(*cols)
 
 
