@@ -85,15 +85,31 @@ class ModelData:
 
 
 def model_data(prepared: PreparedFlights, max_k: int = 14,
-               selection: FeatureSelection | None = None) -> ModelData:
-    """Fit the selection on training rows and build the compact model table."""
+               selection: FeatureSelection | None = None, partitions: int | None = None) -> ModelData:
+    """Fit the selection on training rows and build the compact model table.
+
+    ``partitions`` is as in :func:`place_rows`.
+    """
     usable = prepared.usable()
     if selection is None:
         selection = fit_selection(usable.where(F.col("is_train")), prepared)
     top = sorted(selection.ranking[:max_k])
     frame = usable.select(prepared.key, "is_train", "label",
                           *[c.alias(f"s{s}") for s, c in zip(top, prepared.layout.slot_columns(top))])
-    return ModelData(prepared, selection, size_partitions(frame, usable.count()), top)
+    return ModelData(prepared, selection, place_rows(frame, usable.count(), partitions), top)
+
+
+def place_rows(frame: DataFrame, n_rows: int, partitions: int | None = None) -> DataFrame:
+    """Give every row of the compact model table a place that follows from its values alone.
+
+    Tree fits draw their samples by partition and position, so rows placed by
+    where they were read would change the models with the file layout. The
+    number of ``partitions`` still matters to them: set it to repeat a fit on
+    other data sizes. By default there is one for each ``ROWS_PER_PARTITION``
+    rows, and at least two.
+    """
+    target = partitions or max(2, math.ceil(n_rows / ROWS_PER_PARTITION))
+    return frame.repartition(target, *frame.columns).sortWithinPartitions(*frame.columns)
 
 
 def size_partitions(frame: DataFrame, n_rows: int,
