@@ -59,7 +59,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table, each to the written result of the one before."""
+    """Apply all stages to the ``documents`` table, each to the written result of the one before.
+
+    Null and blank texts count as poor and go first. Rows without an id go at
+    the mixing stage. Rows that repeat an id stay or go together. An empty
+    table gives an empty index. Further columns pass through up to the files.
+    """
     docs = documents(spark, folder)
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, folder), name)
