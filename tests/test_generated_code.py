@@ -30,9 +30,11 @@ def test_reading_flight_records_is_compiled(spark):
     assert longest_method(typed_flights(filter_cancelled(raw))) < LONGEST_COMPILED
 
 
-def test_scaling_is_compiled(spark):
-    slots = [F.when(F.col("id") == i, 1.0).otherwise(0.0) for i in range(14)]
-    assert longest_method(spark.range(3).select(*[x.alias(f"x{i}") for i, x in enumerate(l1_normalize(slots))])) < LONGEST_COMPILED
+def test_scaling_writes_the_sum_of_a_row_once(spark):
+    rows = spark.range(3).select(*[(F.col("id") + i).cast("double").alias(f"s{i}") for i in range(14)])
+    scaled = rows.select(l1_normalize([F.col(c) for c in rows.columns])[1].alias("x"))
+    assert [r.x for r in scaled.collect()] == [(i + 1) / (14 * i + 91) for i in range(3)]
+    assert scaled._jdf.queryExecution().analyzed().toString().count("abs(") == 1
 
 
 def test_vectors_call_no_function_for_each_slot(spark):
