@@ -43,3 +43,10 @@ def test_vectors_call_no_function_for_each_slot(spark):
     vectors = rows.select(SlotLayout.build(["n"], vocabulary).dense_vector().alias("v"))
     assert [r.v for r in vectors.collect()] == [[1.5, 1.0, 0.0], [2.5, 0.0, 1.0], [3.5, 0.0, 0.0], [4.5, 0.0, 0.0]]
     assert "lambda" not in vectors._jdf.queryExecution().toString()
+
+
+def test_seasons_need_no_number_but_the_month(spark):
+    raw = spark.range(3).select(F.col("id").alias("row_id"), *[F.col("id").cast("string").alias(c) for c in ONTIME_COLUMNS])
+    seasons = typed_flights(raw).select("Season")
+    assert [r.Season for r in seasons.collect()] == ["Autumn", "Winter", "Winter"]
+    assert "transform(" not in seasons._jdf.queryExecution().optimizedPlan().toString()
