@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tarmac.functions.numbers import lenient_int
 from tarmac.operators.cleaning import filter_cancelled
 from tarmac.operators.encoding import SlotLayout, Vocabulary, l1_normalize
 from tarmac.plans.prepare import typed_flights
@@ -50,3 +51,10 @@ def test_seasons_need_no_number_but_the_month(spark):
     seasons = typed_flights(raw).select("Season")
     assert [r.Season for r in seasons.collect()] == ["Autumn", "Winter", "Winter"]
     assert "transform(" not in seasons._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plain_numbers_are_read_before_any_pattern(spark):
+    numbers = spark.createDataFrame([("12",), ("0730",), ("NA",), ("\t12",), ("-0",), ("12\n",), (None,)], "x string").select(lenient_int("x").alias("n"))
+    assert [r.n for r in numbers.collect()] == [12, 730, None, None, 0, 12, None]
+    plan = numbers._jdf.queryExecution().analyzed().toString()
+    assert plan.index("cast(try_cast(x") < plan.index("regexp_extract(")
