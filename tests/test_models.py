@@ -136,3 +136,18 @@ def test_features_with_large_means_keep_their_coefficients(spark):
     fit = solve_linear(collect_moments(df, {0: [F.col("a"), F.col("b"), F.col("c")]}, F.col("y"))[0])
     centred = np.column_stack([x[:, 0] - x[:, 0].mean(), x[:, 1] - x[:, 1].mean()])
     assert np.allclose(fit.coefficients, [*np.linalg.lstsq(centred, y - y.mean(), rcond=None)[0], 0.0], rtol=1e-6)
+
+
+def test_holdout_metrics_are_taken_while_records_are_cached(spark, tmp_path):
+    from tarmac import jobs
+    from tarmac.roles import ONTIME_COLUMNS
+    fixed = {"Year": "2007", "Cancelled": "0"}
+    rows = spark.range(300).select(F.col("id").alias("row_id"), *[
+        F.lit(fixed[c]).alias(c) if c in fixed else ((F.col("id") * (i + 3)) % 12 + 1).cast("string").alias(c) for i, c in enumerate(ONTIME_COLUMNS)])
+    rows.write.parquet(f"{tmp_path}/ontime.parquet")
+    predicted = jobs.predict_holdout(spark, str(tmp_path))
+    for metric, job in (("r2", jobs.holdout_r2), ("rmse", jobs.holdout_rmse)):
+        found = job(spark, str(tmp_path))
+        assert found.inputFiles() == []
+        expected = experiments.metric_columns(F.col("label"), F.col("prediction"))
+        assert found.first()[metric] == pytest.approx(predicted.agg(*expected).first()[metric])
